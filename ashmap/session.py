@@ -54,3 +54,13 @@ def work_dir(spark: SparkSession) -> str:
 def sub_dir(spark: SparkSession, *parts: str) -> str:
     """A path below the working folder."""
     return os.path.join(work_dir(spark), *parts)
+
+
+def materialize(spark: SparkSession, df):
+    """Write ``df`` to the checkpoint folder and continue from the written copy.
+
+    Used where a plan is read several times (training data): it is computed once and its
+    lineage is cut, so a lost executor does not recompute the upstream joins.
+    """
+    work_dir(spark)
+    return df.checkpoint(eager=True)
