@@ -182,6 +182,26 @@ def join_points(detections: DataFrame, per_point: DataFrame, how: str) -> DataFr
     return keyed.join(pp, on=["_pt", "_pla", "_plo"], how=how).drop("_pt", "_pla", "_plo")
 
 
+def box_filter(incidents: DataFrame, lat0: float, lon0: float, at, max_km: float = 5.0,
+               max_hours: float = 12.0) -> DataFrame:
+    """Incidents in the time/latitude/longitude box around a point, all bounds inclusive.
+
+    Half-widths are ``max_km / 111`` degrees of latitude and ``max_km / (111 cos lat0)`` of
+    longitude. The three ``between`` predicates are pushed down to the Parquet scan.
+    """
+    from ashmap.functions.timeutil import ts_lit
+    import datetime as _dt
+    dlat = max_km / 111.0
+    dlon = max_km / (111.0 * math.cos(math.radians(lat0)))
+    t0 = ts_lit(at)
+    span = _dt.timedelta(hours=max_hours)
+    return incidents.where(
+        F.col("datetime").between(ts_lit(at - span), ts_lit(at + span))
+        & F.col("latitude").between(F.lit(lat0 - dlat), F.lit(lat0 + dlat))
+        & F.col("longitude").between(F.lit(lon0 - dlon), F.lit(lon0 + dlon))
+        & (F.abs(F.unix_micros("datetime") - F.unix_micros(t0)) <= F.lit(int(max_hours * MICROS_PER_HOUR))))
+
+
 # ---------------------------------------------------------------------------------------------
 # Public operators
 # ---------------------------------------------------------------------------------------------
@@ -198,9 +218,21 @@ def proximity_pairs(detections: DataFrame, incidents: DataFrame, max_km: float =
 
 
 def has_nearby(detections: DataFrame, incidents: DataFrame, max_km: float = 5.0,
-               max_hours: float = 12.0) -> DataFrame:
-    """Detections with at least one incident within the limits (a semi join)."""
-    hit = point_pairs(detections, incidents, max_km, max_hours).select("t", "lat", "lon").distinct()
+               max_hours: float = 12.0, replicate: str = "incidents") -> DataFrame:
+    """Detections with at least one incident within the limits (a semi join).
+
+    ``replicate`` names the side copied into neighbouring cells: the incidents by default, or
+    the detections when they are the smaller input (a sample).
+    """
+    if replicate == "incidents":
+        hit = point_pairs(detections, incidents, max_km, max_hours).select("t", "lat", "lon").distinct()
+    else:
+        inc = incident_points(incidents).select(F.col("r_t").alias("t"), F.col("r_lat").alias("lat"),
+                                                F.col("r_lon").alias("lon"))
+        det = detection_points(detections).select(F.col("t").alias("r_t"), F.col("lat").alias("r_lat"),
+                                                  F.col("lon").alias("r_lon"))
+        hit = (near_pairs(inc, det, max_km, max_hours).select(F.col("r_t").alias("t"), F.col("r_lat").alias("lat"),
+                                                             F.col("r_lon").alias("lon")).distinct())
     return join_points(detections, hit, "left_semi")
 
 
