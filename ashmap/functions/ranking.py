@@ -64,3 +64,15 @@ def hash_ranks(df: DataFrame, id_col: str, seed: int, group: list[str] | None =
     return (keyed.join(offsets, on=[*group, "_bucket"], how="inner")
             .withColumn(rank, F.col("_off") + F.row_number().over(within) - 1)
             .drop("_h", "_bucket", "_off"))
+
+
+def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add ``columns`` computed exactly once per row.
+
+    Catalyst may copy an aliased expression into every place that uses it (and into pushed-down
+    filters). For costly parsers (``from_json``, ``from_csv``) that multiplies the work, so the
+    values are produced by a generator (``inline`` of a one-element array), which the
+    optimiser treats as a boundary.
+    """
+    packed = F.array(F.struct(*[expr.alias(name) for name, expr in columns.items()]))
+    return df.select("*", F.inline(packed))
