@@ -62,12 +62,18 @@ def _lon_cell(lon: Column, n_cells: Column) -> Column:
     return F.pmod(F.floor(F.pmod(lon + F.lit(180.0), F.lit(360.0)) / width).cast("int"), n_cells)
 
 
+def _with_band_grid(df: DataFrame, band_deg: float, km: float) -> DataFrame:
+    """Add the longitude grid of each row's ``_band``: ``_reach`` (NULL: whole circle), ``_n`` cells."""
+    return (df.withColumn("_reach", _lon_reach_deg(F.col("_band"), band_deg, km))
+            .withColumn("_n", _lon_cells_count(F.col("_reach"))))
+
+
 def _keyed_left(df: DataFrame, t: str, lat: str, lon: str, width_us: int, band_deg: float,
                 km: float) -> DataFrame:
     tb = F.floor(F.unix_micros(F.col(t)) / F.lit(width_us)).cast("long")
     band = F.floor(F.col(lat) / F.lit(band_deg)).cast("long")
-    return (df.withColumn("_tb", tb).withColumn("_band", band)
-            .withColumn("_lc", _lon_cell(F.col(lon), _lon_cells_count(_lon_reach_deg(F.col("_band"), band_deg, km)))))
+    keyed = _with_band_grid(df.withColumn("_tb", tb).withColumn("_band", band), band_deg, km)
+    return keyed.withColumn("_lc", _lon_cell(F.col(lon), F.col("_n"))).drop("_reach", "_n")
 
 
 def _keyed_right(df: DataFrame, t: str, lat: str, lon: str, width_us: int, band_deg: float,
@@ -81,26 +87,34 @@ def _keyed_right(df: DataFrame, t: str, lat: str, lon: str, width_us: int, band_
     b_hi = F.floor((F.col(lat) + F.lit(lat_reach)) / F.lit(band_deg)).cast("long")
     out = (df.withColumn("_tb", F.explode(F.sequence(t_lo, t_hi)))
            .withColumn("_band", F.explode(F.sequence(b_lo, b_hi))))
-    reach = _lon_reach_deg(F.col("_band"), band_deg, km)
-    n = _lon_cells_count(reach)
+    out = _with_band_grid(out, band_deg, km)
+    n = F.col("_n")
     width = F.lit(360.0) / n
     pos = F.pmod(F.col(lon) + F.lit(180.0), F.lit(360.0))
-    r = F.coalesce(reach, F.lit(0.0))
-    c_lo = F.floor((pos - r) / width).cast("int")
-    c_hi = F.floor((pos + r) / width).cast("int")
-    cells = F.array_distinct(F.transform(F.sequence(c_lo, c_hi), lambda c: F.pmod(c, n)))
-    return out.withColumn("_lc", F.explode(F.when(n == 1, F.array(F.lit(0))).otherwise(cells)))
+    r = F.coalesce(F.col("_reach"), F.lit(0.0))
+    out = out.withColumns({"_c_lo": F.floor((pos - r) / width).cast("int"),
+                           "_c_hi": F.floor((pos + r) / width).cast("int")})
+    # Cells the search box overlaps; a range as wide as the whole band is every cell once.
+    span_all = (F.col("_c_hi") - F.col("_c_lo") + 1) >= n
+    cells = F.when(span_all, F.sequence(F.lit(0), n - 1)).otherwise(F.sequence(F.col("_c_lo"), F.col("_c_hi")))
+    return (out.withColumn("_c", F.explode(cells)).withColumn("_lc", F.pmod(F.col("_c"), n))
+            .drop("_reach", "_n", "_c_lo", "_c_hi", "_c"))
 
 
 def near_pairs(left: DataFrame, right: DataFrame, max_km: float, max_hours: float,
                left_cols: tuple[str, str, str] = ("t", "lat", "lon"),
-               right_cols: tuple[str, str, str] = ("r_t", "r_lat", "r_lon")) -> DataFrame:
+               right_cols: tuple[str, str, str] = ("r_t", "r_lat", "r_lon"),
+               right_is_bounded: bool = False) -> DataFrame:
     """All (left, right) row pairs within ``max_km`` and ``max_hours``, both inclusive.
 
     ``left_cols`` and ``right_cols`` name each side's (timestamp, latitude, longitude); all
     other names must differ between the sides. The result has every column of both sides plus
     ``distance_km`` and ``time_diff_hours``. Put the smaller input on the right: it is the
     one replicated into neighbouring cells.
+
+    The replicated side is joined with a shuffle (sort-merge, which adaptive execution can
+    split when a cell is hot): size estimates do not account for the replication, so it is
+    broadcast only when the caller states it is bounded (``right_is_bounded``, e.g. a sample).
     """
     width_us, band_deg, km = _cell_sizes(max_km, max_hours)
     lt, llat, llon = left_cols
@@ -109,6 +123,7 @@ def near_pairs(left: DataFrame, right: DataFrame, max_km: float, max_hours: floa
                      lt, llat, llon, width_us, band_deg, km)
     rk = _keyed_right(right.where(F.col(rt).isNotNull() & F.col(rlat).isNotNull() & F.col(rlon).isNotNull()),
                       rt, rlat, rlon, width_us, band_deg, km, max_hours)
+    rk = F.broadcast(rk) if right_is_bounded else rk.hint("merge")
     joined = lk.join(rk, on=["_tb", "_band", "_lc"], how="inner").drop("_tb", "_band", "_lc")
     dist = haversine_km(F.col(llat), F.col(llon), F.col(rlat), F.col(rlon))
     gap = gap_hours(F.col(lt), F.col(rt))
@@ -222,7 +237,7 @@ def has_nearby(detections: DataFrame, incidents: DataFrame, max_km: float = 5.0,
     """Detections with at least one incident within the limits (a semi join).
 
     ``replicate`` names the side copied into neighbouring cells: the incidents by default, or
-    the detections when they are the smaller input (a sample).
+    the detections when they are a sample of bounded size (then broadcast).
     """
     if replicate == "incidents":
         hit = point_pairs(detections, incidents, max_km, max_hours).select("t", "lat", "lon").distinct()
@@ -231,7 +246,7 @@ def has_nearby(detections: DataFrame, incidents: DataFrame, max_km: float = 5.0,
                                                 F.col("r_lon").alias("lon"))
         det = detection_points(detections).select(F.col("t").alias("r_t"), F.col("lat").alias("r_lat"),
                                                   F.col("lon").alias("r_lon"))
-        hit = (near_pairs(inc, det, max_km, max_hours).select(F.col("r_t").alias("t"), F.col("r_lat").alias("lat"),
+        hit = (near_pairs(inc, det, max_km, max_hours, right_is_bounded=True).select(F.col("r_t").alias("t"), F.col("r_lat").alias("lat"),
                                                              F.col("r_lon").alias("lon")).distinct())
     return join_points(detections, hit, "left_semi")
 
