@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from ashmap.functions.ranking import hash_ranks
 from ashmap.model import metrics as mx
+from pyspark.ml.functions import vector_to_array
+
 from ashmap.model.classifier import DEFAULT_DIM, KernelSVM, fit_kernel_svm, fit_scaler
 from ashmap.model.features import FEATURES
 from ashmap.operators.sampling import stratified_split, undersample
@@ -75,16 +77,87 @@ def with_folds(train: DataFrame, k: int = FOLDS, seed: int = SEED) -> DataFrame:
     return ranked.withColumn("fold", F.pmod(F.col("_rank"), F.lit(k)).cast("int")).drop("_rank", "_size")
 
 
-def fold_aucs(folded: DataFrame, kernel: str, c: float, gamma, seed: int = SEED, k: int = FOLDS,
-              dim: int = DEFAULT_DIM, max_iter: int = 100) -> list[float]:
-    aucs = []
+ROWS_PER_PARTITION = 50_000
+
+
+def partitions_for(df: DataFrame) -> int:
+    """Partitions for iterative training on ``df``: about 50k rows each, at most the cluster's
+    default parallelism. Small inputs then cost one task per iteration instead of many."""
+    n = df.count()
+    cap = df.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(cap, -(-n // ROWS_PER_PARTITION)))
+
+
+def _fold_parts(folded: DataFrame, k: int):
+    """Per fold: (scaler, pooled variance ratio, training rows, validation rows)."""
+    parts = []
     for f in range(k):
         tr = folded.where(F.col("fold") != f)
         va = folded.where(F.col("fold") == f)
-        model = fit(tr, kernel, c, gamma, seed, dim, max_iter)
-        scored = model.probability(va, keep=("id", "label", "copies"))
-        aucs.append(mx.roc_auc(scored, weight_col="copies"))
-    return aucs
+        scaler, var_ratio = fit_scaler(tr, "copies")
+        parts.append((scaler, var_ratio, tr, va))
+    return parts
+
+
+def _landmarks(scaled: DataFrame, seed: int):
+    import numpy as np
+    from ashmap.model.classifier import DEFAULT_LANDMARKS
+    from ashmap.operators.sampling import random_sample
+    rows = random_sample(scaled, DEFAULT_LANDMARKS, seed).select(*FEATURES).collect()  # at most 64 rows
+    return np.array([[r[f] for f in FEATURES] for r in rows])
+
+
+def cv_aucs(folded: DataFrame, kernel_gammas, cs, seed: int = SEED, k: int = FOLDS, dim: int = DEFAULT_DIM,
+            max_iter: int = 100, parallelism: int = 1) -> dict:
+    """Validation AUC per fold for every (kernel, gamma) x C, keyed by (kernel, c, gamma).
+
+    Each fold's scaler is fitted once; each (kernel, gamma, fold) feature map is computed and
+    cached once and shared by every C. AUC is measured on the SVM margin, which ranks rows
+    exactly as the calibrated probability does (the calibration is increasing).
+    """
+    from ashmap.model.classifier import fit_linear, gamma_value, make_kernel_map, mapped_column
+
+    parts = _fold_parts(folded, k)
+    n_parts = partitions_for(folded)
+
+    def run(task):
+        kern, g, f = task
+        scaler, var_ratio, tr, va = parts[f]
+        cols = ("id", F.col("label").cast("double").alias("label"), "copies")
+        str_ = tr.select(*cols, *scaler.apply())
+        sva = va.select(*cols, *scaler.apply())
+        land = _landmarks(str_, seed) if kern == "sigmoid" else None
+        kmap = make_kernel_map(kern, gamma_value(g, var_ratio), seed, land, dim)
+        mtr = str_.select("label", "copies", mapped_column(kmap).alias("z")).coalesce(n_parts).cache()
+        mva = sva.select("label", "copies", mapped_column(kmap).alias("z")).coalesce(n_parts).cache()
+        out = {}
+        try:
+            for c in cs:
+                svc = fit_linear(mtr, float(c), "copies", max_iter)
+                scored = svc.transform(mva).select(
+                    "label", "copies", vector_to_array("rawPrediction")[1].alias("margin"))
+                out[(kern, float(c), str(g), f)] = mx.roc_auc(scored, score_col="margin", weight_col="copies")
+        finally:
+            mtr.unpersist()
+            mva.unpersist()
+        return out
+
+    tasks = [(kern, g, f) for kern, g in kernel_gammas for f in range(k)]
+    results = {}
+    with cf.ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        for part in pool.map(run, tasks):
+            results.update(part)
+    by_cand = {}
+    for (kern, c, g, f), auc in sorted(results.items(), key=lambda kv: kv[0][3]):
+        by_cand.setdefault((kern, c, g), []).append(auc)
+    return by_cand
+
+
+def fold_aucs(folded: DataFrame, kernel: str, c: float, gamma, seed: int = SEED, k: int = FOLDS,
+              dim: int = DEFAULT_DIM, max_iter: int = 100) -> list[float]:
+    """Validation AUC of one setting on each of the ``k`` folds."""
+    res = cv_aucs(folded, [(kernel, gamma)], [c], seed, k, dim, max_iter, parallelism=k)
+    return res[(kernel, float(c), str(gamma))]
 
 
 def grid(kernels=GRID_KERNEL, cs=GRID_C, gammas=GRID_GAMMA) -> list[tuple[str, float, str]]:
@@ -92,18 +165,18 @@ def grid(kernels=GRID_KERNEL, cs=GRID_C, gammas=GRID_GAMMA) -> list[tuple[str, f
     return [(kern, c, g) for c in cs for g in gammas for kern in kernels]
 
 
-def tune(spark: SparkSession, folded: DataFrame, candidates, seed: int = SEED, parallelism: int = 4,
+def tune(spark: SparkSession, folded: DataFrame, candidates, seed: int = SEED, parallelism: int = 8,
          dim: int = 64, max_iter: int = 30) -> DataFrame:
-    """Cross-validated AUC of every candidate; candidates run as concurrent Spark jobs."""
+    """Cross-validated AUC (mean, population deviation) of every candidate; one best row."""
     import statistics
 
-    def run(cand):
-        kern, c, g = cand
-        aucs = fold_aucs(folded, kern, c, g, seed, FOLDS, dim, max_iter)
-        return kern, float(c), str(g), statistics.fmean(aucs), statistics.pstdev(aucs)
-
-    with cf.ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(run, candidates))
+    kernel_gammas = sorted({(k, g) for k, _, g in candidates})
+    cs = sorted({float(c) for _, c, _ in candidates})
+    aucs = cv_aucs(folded, kernel_gammas, cs, seed, FOLDS, dim, max_iter, parallelism)
+    results = []
+    for kern, c, g in candidates:
+        a = aucs[(kern, float(c), str(g))]
+        results.append((kern, float(c), str(g), statistics.fmean(a), statistics.pstdev(a)))
     best = max(range(len(results)), key=lambda i: (results[i][3], -i))
     rows = [(k, c, g, m, s, i == best) for i, (k, c, g, m, s) in enumerate(results)]
     return spark.createDataFrame(rows, "kernel string, c double, gamma string, mean_auc double, std_auc double, "

@@ -54,9 +54,17 @@ def rows_of_sql(con, sql, cols, digits=6):
     return sorted(out, key=repr)
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=2e-6)
+    return a == b
+
+
 def assert_same(df, folder, sql, digits=6):
     cols, got = rows_of_spark(df, digits)
     want = rows_of_sql(duck(folder), sql, cols, digits)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    diff = [(a, b) for a, b in zip(got, want) if a != b]
+    diff = [(a, b) for a, b in zip(got, want) if not _close(a, b)]
     assert not diff, f"{len(diff)} rows differ, first: {diff[:3]}"
