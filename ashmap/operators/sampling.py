@@ -32,8 +32,9 @@ def stratified_split(df: DataFrame, label_col: str = "label", test_fraction: flo
         "_rank", "_size")
 
 
-def _class_size(df: DataFrame, label_col: str, label: int, name: str) -> DataFrame:
-    return df.where(F.col(label_col) == label).agg(F.count(F.lit(1)).alias(name)).withColumn("_one", F.lit(1))
+def _class_size(df: DataFrame, label_col: str, label: int):
+    """Number of rows of one class, as a scalar subquery column (evaluated once)."""
+    return df.where(F.col(label_col) == label).agg(F.count(F.lit(1))).scalar()
 
 
 def resample(df: DataFrame, keep_label: int, draw_label: int, label_col: str = "label",
@@ -47,10 +48,9 @@ def resample(df: DataFrame, keep_label: int, draw_label: int, label_col: str = "
     """
     keep = df.where(F.col(label_col) == keep_label).select(id_col, label_col, F.lit(1).alias("copies"))
     pool = hash_ranks(df.where(F.col(label_col) == draw_label).select(id_col, label_col), id_col, seed + 1)
-    pool_size = _class_size(df, label_col, draw_label, "_n")
-    draws = (keep.select(F.col(id_col).alias("_src")).withColumn("_one", F.lit(1)).join(pool_size, "_one")
-             .where(F.col("_n") > 0)
-             .select(F.floor(unit_uniform(seed, F.col("_src")) * F.col("_n")).cast("long").alias("_rank")))
+    pool_size = _class_size(df, label_col, draw_label)
+    draws = (keep.select(F.col(id_col).alias("_src")).where(pool_size > 0)
+             .select(F.floor(unit_uniform(seed, F.col("_src")) * pool_size).cast("long").alias("_rank")))
     drawn = (draws.groupBy("_rank").agg(F.count(F.lit(1)).cast("int").alias("copies"))
              .join(pool.select(id_col, label_col, "_rank"), "_rank").drop("_rank"))
     return keep.unionByName(drawn.select(id_col, label_col, "copies"))
@@ -70,11 +70,11 @@ def balanced_extract(labelled: DataFrame, label_col: str = "is_violent_event", s
                      id_col: str = "id") -> DataFrame:
     """All positives plus min(P, N) distinct random negatives (without replacement)."""
     pos = labelled.where(F.col(label_col) == 1)
-    n_pos = _class_size(labelled, label_col, 1, "_p")
-    neg = hash_ranks(labelled.where(F.col(label_col) == 0), id_col, seed).withColumn("_one", F.lit(1)).join(n_pos, "_one")
-    return pos.unionByName(neg.where(F.col("_rank") < F.col("_p")).drop("_rank", "_size", "_one", "_p"))
+    n_pos = _class_size(labelled, label_col, 1)
+    neg = hash_ranks(labelled.where(F.col(label_col) == 0), id_col, seed)
+    return pos.unionByName(neg.where(F.col("_rank") < n_pos).drop("_rank", "_size"))
 
 
-def test_count(n: int, fraction: float = 0.2) -> int:
+def holdout_count(n: int, fraction: float = 0.2) -> int:
     """ceil(fraction * n) computed the same way as ``stratified_split``."""
     return math.ceil(n * fraction - 1e-9)

@@ -42,11 +42,14 @@ def build_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
-    return sampling.stratified_split(build_features(spark, folder).select("id", "label"), "label", 0.2, training.SEED)
+    """Exactly ceil(20%) of each class to 'test', seeded; the labelled rows are materialised first."""
+    labels = materialize(spark, build_features(spark, folder).select("id", "label"))
+    return sampling.stratified_split(labels, "label", 0.2, training.SEED)
 
 
 def _train_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return stratified_split(spark, folder).where(F.col("split") == "train").select("id", "label")
+    split = materialize(spark, stratified_split(spark, folder))
+    return split.where(F.col("split") == "train").select("id", "label")
 
 
 def undersample(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,8 +61,8 @@ def oversample(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def balanced_extract(spark: SparkSession, folder: str) -> DataFrame:
-    return sampling.balanced_extract(_labelled(spark, folder), "is_violent_event", training.SEED).select(
-        "id", "is_violent_event")
+    labelled = materialize(spark, _labelled(spark, folder).select("id", "is_violent_event"))
+    return sampling.balanced_extract(labelled, "is_violent_event", training.SEED)
 
 
 def standardize(spark: SparkSession, folder: str) -> DataFrame:

@@ -126,3 +126,17 @@ def test_plan_has_no_nested_loop_or_python_udf(spark, sf_small):
     plan = matching.match_fire_incidents(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_enrichment_writer_versions_and_training_once(spark, sf_small, tmp_path):
+    from ashmap.tables import read_table
+    det, inc = read_table(spark, sf_small, "fire_events"), read_table(spark, sf_small, "incident_reports")
+    enriched, training = enrich.refresh_enrichment(det, inc), enrich.label_detections(det, inc)
+    out = str(tmp_path / "enrich")
+    first = enrich.write_enrichment(spark, enriched, training, out)
+    second = enrich.write_enrichment(spark, enriched, training.limit(0), out)
+    assert first["enriched"] != second["enriched"]
+    assert spark.read.parquet(second["training"]).count() == det.count()  # kept: created only once
+    assert spark.table("fire_events_ui").count() == det.count()
+    enrich.write_enrichment(spark, enriched, training.limit(0), out, refresh_training=True)
+    assert spark.read.parquet(first["training"]).count() == 0
