@@ -94,18 +94,42 @@ class KernelMap:
         return len(self.matrix)
 
     def transform_np(self, x: np.ndarray) -> np.ndarray:
-        if self.kernel == "rbf":
-            w = np.asarray(self.matrix)
-            return math.sqrt(2.0 / w.shape[0]) * np.cos(x @ w.T + np.asarray(self.offset))
-        if self.kernel == "sigmoid":
-            land = np.asarray(self.matrix)
-            return np.tanh(self.gamma * (x @ land.T)) / math.sqrt(land.shape[0])
-        if self.kernel == "poly":
-            xs = x * math.sqrt(self.gamma)
+        return feature_map_fn(self.kernel, self.gamma, self.matrix, self.offset)(x)
+
+
+def feature_map_fn(kernel: str, gamma: float, matrix, offset):
+    """A plain numpy function x -> phi(x) for a kernel map.
+
+    It closes over numpy arrays only, so when a UDF captures it, it is shipped to the workers
+    by value and needs nothing but numpy there.
+    """
+    if kernel == "rbf":
+        w = np.asarray(matrix, dtype=float)
+        b = np.asarray(offset, dtype=float)
+        scale = math.sqrt(2.0 / w.shape[0])
+
+        def rbf(x):
+            return scale * np.cos(x @ w.T + b)
+        return rbf
+    if kernel == "sigmoid":
+        land = np.asarray(matrix, dtype=float)
+        norm = math.sqrt(land.shape[0])
+        g = float(gamma)
+
+        def sigmoid(x):
+            return np.tanh(g * (x @ land.T)) / norm
+        return sigmoid
+    if kernel == "poly":
+        root = math.sqrt(float(gamma))
+
+        def poly(x):
+            xs = x * root
+            n = xs.shape[1]
             cols = [np.prod(xs[:, list(idx)], axis=1)
-                    for d in (1, 2, 3) for idx in itertools.combinations_with_replacement(range(xs.shape[1]), d)]
+                    for d in (1, 2, 3) for idx in itertools.combinations_with_replacement(range(n), d)]
             return np.stack(cols, axis=1)
-        raise ValueError(f"unknown kernel {self.kernel!r}")
+        return poly
+    raise ValueError(f"unknown kernel {kernel!r}")
 
 
 def make_kernel_map(kernel: str, gamma: float, seed: int, landmarks: np.ndarray | None = None,
@@ -126,10 +150,11 @@ def make_kernel_map(kernel: str, gamma: float, seed: int, landmarks: np.ndarray
 
 def mapped_column(kmap: KernelMap, features=FEATURES) -> Column:
     """Arrow-batched UDF: the kernel feature map of the (scaled) feature columns."""
+    fmap = feature_map_fn(kmap.kernel, kmap.gamma, kmap.matrix, kmap.offset)
+
     def apply(*cols: pd.Series) -> pd.Series:
         x = np.column_stack([c.to_numpy(dtype=float) for c in cols])
-        z = kmap.transform_np(x)
-        return pd.Series(list(z))
+        return pd.Series(list(fmap(x)))
 
     udf = F.pandas_udf(apply, ArrayType(DoubleType()))
     return array_to_vector(udf(*[F.col(f) for f in features]))
@@ -137,11 +162,13 @@ def mapped_column(kmap: KernelMap, features=FEATURES) -> Column:
 
 def margin_column(kmap: KernelMap, coef: list[float], intercept: float, features=FEATURES) -> Column:
     """Arrow-batched UDF: the SVM margin w . phi(x) + c of the (scaled) feature columns."""
-    w = np.asarray(coef)
+    fmap = feature_map_fn(kmap.kernel, kmap.gamma, kmap.matrix, kmap.offset)
+    w = np.asarray(coef, dtype=float)
+    c0 = float(intercept)
 
     def apply(*cols: pd.Series) -> pd.Series:
         x = np.column_stack([c.to_numpy(dtype=float) for c in cols])
-        return pd.Series(kmap.transform_np(x) @ w + intercept)
+        return pd.Series(fmap(x) @ w + c0)
 
     udf = F.pandas_udf(apply, DoubleType())
     return udf(*[F.col(f) for f in features])

@@ -77,11 +77,11 @@ def with_folds(train: DataFrame, k: int = FOLDS, seed: int = SEED) -> DataFrame:
     return ranked.withColumn("fold", F.pmod(F.col("_rank"), F.lit(k)).cast("int")).drop("_rank", "_size")
 
 
-ROWS_PER_PARTITION = 50_000
+ROWS_PER_PARTITION = 8_192
 
 
 def partitions_for(df: DataFrame) -> int:
-    """Partitions for iterative training on ``df``: about 50k rows each, at most the cluster's
+    """Partitions for iterative training on ``df``: about 8k rows each, at most the cluster's
     default parallelism. Small inputs then cost one task per iteration instead of many."""
     n = df.count()
     cap = df.sparkSession.sparkContext.defaultParallelism
