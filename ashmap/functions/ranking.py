@@ -26,20 +26,32 @@ def unit_uniform(seed: int, *cols) -> Column:
     return F.shiftrightunsigned(h, 11).cast("double") / F.lit(float(1 << 53))
 
 
-def positions(df: DataFrame, coarse: list[str], fine: list[str], name: str = "pos") -> DataFrame:
+POSITION_BLOCK = 65_536
+
+
+def positions(df: DataFrame, coarse: list[str], fine: list[str], name: str = "pos",
+              block_by: str | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row in (coarse..., fine...) order.
 
     Rows are counted per coarse key (a small table: one row per distinct key), offsets come
     from a running sum over that table, and rows are numbered within their coarse key by the
-    fine columns. ``fine`` must make the order total.
+    fine columns. ``fine`` must make the order total. ``block_by`` names a non-negative
+    integer fine column whose value, divided by 65,536, is added to the coarse key: the order
+    is unchanged and no numbering group exceeds 65,536 rows even when one coarse key holds a
+    large share of the input.
     """
-    counts = df.groupBy(*coarse).agg(F.count(F.lit(1)).alias("_cnt"))
-    order = Window.orderBy(*[F.col(c).asc_nulls_first() for c in coarse]).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*coarse, F.coalesce(F.sum("_cnt").over(order), F.lit(0)).cast("long").alias("_off"))
-    within = Window.partitionBy(*coarse).orderBy(*fine)
-    return (df.join(offsets, on=coarse, how="inner")
-            .withColumn(name, F.col("_off") + F.row_number().over(within))
-            .drop("_off"))
+    keys = list(coarse)
+    if block_by is not None:
+        df = df.withColumn("_blk", F.floor(F.col(block_by) / F.lit(POSITION_BLOCK)).cast("long"))
+        keys.append("_blk")
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cnt"))
+    order = Window.orderBy(*[F.col(c).asc_nulls_first() for c in keys]).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, F.coalesce(F.sum("_cnt").over(order), F.lit(0)).cast("long").alias("_off"))
+    within = Window.partitionBy(*keys).orderBy(*fine)
+    out = (df.join(offsets, on=keys, how="inner")
+           .withColumn(name, F.col("_off") + F.row_number().over(within))
+           .drop("_off"))
+    return out.drop("_blk") if block_by is not None else out
 
 
 def hash_ranks(df: DataFrame, id_col: str, seed: int, group: list[str] | None = None,

@@ -105,3 +105,12 @@ def test_random_sample_is_repeatable(spark):
     b = {r.id for r in sampling.random_sample(df.repartition(11), 100, 7).collect()}
     assert a == b and len(a) == 100
     assert sampling.random_sample(df.limit(10), 100, 7).count() == 10
+
+
+def test_positions_split_a_hot_key_without_changing_order(spark):
+    from ashmap.functions.ranking import positions
+    n = 150_000  # one coarse key holding every row, more than two numbering blocks
+    df = spark.range(0, n).select(F.lit("same").alias("k"), (F.col("id") * 3).alias("pos_src"))
+    out = positions(df.repartition(9), ["k"], ["pos_src"], name="p", block_by="pos_src")
+    bad = out.where(F.col("p") != F.col("pos_src") / 3 + 1).count()
+    assert bad == 0 and out.count() == n
