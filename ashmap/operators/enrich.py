@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ashmap.functions.geo import grid_tenth
 from ashmap.functions.timeutil import ts_lit, utc_date, utc_day_of_week, utc_hour, utc_month
-from ashmap.operators.proximity import best_incident_per_point, join_points
+from ashmap.operators.proximity import best_incident_per_point, join_points, point_pairs
 
 DETECTION_COLUMNS = ("id", "datetime_utc", "latitude", "longitude", "brightness", "bright_t31", "frp",
                      "confidence", "scan", "track", "satellite", "instrument", "daynight", "type", "version")
@@ -43,9 +43,9 @@ SUMMARY_METRICS = ("Total fire events", "Matched fire events", "High confidence
 
 
 def refresh_enrichment(detections: DataFrame, incidents: DataFrame, max_km: float = 5.0,
-                       max_hours: float = 12.0) -> DataFrame:
+                       max_hours: float = 12.0, pairs: DataFrame | None = None) -> DataFrame:
     """Detections plus is_matched and the best match's tier, event type and place name."""
-    best = best_incident_per_point(detections, incidents, max_km, max_hours, rule="tier")
+    best = best_incident_per_point(detections, incidents, max_km, max_hours, rule="tier", pairs=pairs)
     attrs = best.select("t", "lat", "lon", "incident_id", "match_confidence").join(
         incidents.select(F.col("id").alias("incident_id"), F.col("event_type").alias("matched_event_type"),
                          F.col("place_name").alias("matched_place_name")),
@@ -116,9 +116,9 @@ def enrichment_summary(enriched: DataFrame) -> DataFrame:
 
 
 def label_detections(detections: DataFrame, incidents: DataFrame, max_km: float = 5.0,
-                     max_hours: float = 12.0) -> DataFrame:
+                     max_hours: float = 12.0, pairs: DataFrame | None = None) -> DataFrame:
     """The training table: each detection, its nearest incident, a label, calendar and grid."""
-    best = best_incident_per_point(detections, incidents, max_km, max_hours, rule="nearest")
+    best = best_incident_per_point(detections, incidents, max_km, max_hours, rule="nearest", pairs=pairs)
     attrs = best.join(
         incidents.select(F.col("id").alias("incident_id"), F.col("event_type").alias("incident_event_type"),
                          F.col("place_name").alias("incident_place_name")),
@@ -165,3 +165,16 @@ def write_enrichment(spark: SparkSession, enriched: DataFrame, training: DataFra
     training.write.mode("overwrite" if refresh_training else "ignore").parquet(training_path)
     display_view(spark.read.parquet(enriched_path).drop("ym")).createOrReplaceTempView(view_name)
     return {"enriched": enriched_path, "training": training_path, "view": view_name}
+
+
+def run_enrichment(spark: SparkSession, detections: DataFrame, incidents: DataFrame, out_root: str,
+                   refresh_training: bool = False, max_km: float = 5.0, max_hours: float = 12.0) -> DataFrame:
+    """The enrichment job: one proximity join feeds the enriched table, the training table,
+    the display view and the summary, which is returned."""
+    from ashmap.session import materialize
+
+    pairs = materialize(spark, point_pairs(detections, incidents, max_km, max_hours))
+    enriched = refresh_enrichment(detections, incidents, max_km, max_hours, pairs=pairs)
+    training = label_detections(detections, incidents, max_km, max_hours, pairs=pairs)
+    paths = write_enrichment(spark, enriched, training, out_root, refresh_training)
+    return enrichment_summary(spark.read.parquet(paths["enriched"]))

@@ -169,14 +169,17 @@ def point_pairs(detections: DataFrame, incidents: DataFrame, max_km: float, max_
 
 
 def best_incident_per_point(detections: DataFrame, incidents: DataFrame, max_km: float = 5.0,
-                            max_hours: float = 12.0, rule: str = "nearest") -> DataFrame:
+                            max_hours: float = 12.0, rule: str = "nearest",
+                            pairs: DataFrame | None = None) -> DataFrame:
     """One row per matched detection point with its chosen incident.
 
     ``rule='nearest'``: least distance, then least gap, then least incident id.
     ``rule='tier'``: best tier (high, medium, low), then the nearest rule.
+    ``pairs`` may pass precomputed ``point_pairs`` so several rules share one join.
     Columns: t, lat, lon, incident_id, distance_km, time_diff_hours, match_confidence.
     """
-    pairs = point_pairs(detections, incidents, max_km, max_hours)
+    if pairs is None:
+        pairs = point_pairs(detections, incidents, max_km, max_hours)
     fields = [F.col("distance_km"), F.col("time_diff_hours"), F.col("incident_id")]
     if rule == "tier":
         fields = [tier_rank(match_tier(F.col("distance_km"), F.col("time_diff_hours"))).alias("tier_rank")] + fields

@@ -140,3 +140,11 @@ def test_enrichment_writer_versions_and_training_once(spark, sf_small, tmp_path)
     assert spark.table("fire_events_ui").count() == det.count()
     enrich.write_enrichment(spark, enriched, training.limit(0), out, refresh_training=True)
     assert spark.read.parquet(first["training"]).count() == 0
+
+
+def test_enrichment_job_shares_one_join(spark, sf_small, tmp_path):
+    from ashmap.tables import read_table
+    det, inc = read_table(spark, sf_small, "fire_events"), read_table(spark, sf_small, "incident_reports")
+    summary = {r.metric: r["count"] for r in enrich.run_enrichment(spark, det, inc, str(tmp_path / "e")).collect()}
+    direct = {r.metric: r["count"] for r in enrich.enrichment_summary(enrich.refresh_enrichment(det, inc)).collect()}
+    assert summary == direct
