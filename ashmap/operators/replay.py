@@ -183,3 +183,33 @@ def scheduled_batches(detections: DataFrame, runs: DataFrame, changes: DataFrame
     return (windows.join(counts, ["run_id", "window_index"], "left")
             .select("run_id", "window_index", "window_start", "window_end", "width_hours",
                     F.coalesce("fire_count", F.lit(0)).cast("long").alias("fire_count")))
+
+
+def replay_messages(detections: DataFrame, runs: DataFrame) -> DataFrame:
+    """The replay feed as messages: one 'fire_update' per non-empty window and one
+    'end_of_data' per run, each with a JSON payload.
+
+    A fire_update carries its detections in (time, id) order with position and temperatures,
+    the window end as timestamp, the speed and fade setting, and statistics: rows in the run,
+    rows processed up to this window and the current event time. Columns: run_id,
+    window_index, kind, payload.
+    """
+    windows = run_windows(runs)
+    rows = assign_to_windows(detections, windows, cols=("id", "datetime_utc", "latitude", "longitude",
+                                                        "brightness", "frp"))
+    fires = rows.groupBy("run_id", "window_index").agg(F.array_sort(F.collect_list(F.struct(
+        "datetime_utc", "id", "latitude", "longitude", "brightness", "frp"))).alias("fires"))
+    feed = replay_feed(detections, runs)
+    per_run = feed.groupBy("run_id").agg(F.sum("fire_count").cast("long").alias("total_rows"),
+                                         F.max("window_index").alias("last_window"),
+                                         F.max("window_end").alias("end"))
+    msgs = (fires.join(feed, ["run_id", "window_index"]).join(per_run, "run_id")
+            .select("run_id", "window_index", F.lit("fire_update").alias("kind"),
+                    F.to_json(F.struct(
+                        F.col("fires"), F.col("window_end").alias("timestamp"), "speed", "fade_duration",
+                        F.struct("total_rows", F.col("total_fires").alias("rows_processed"),
+                                 F.col("window_end").alias("current_time")).alias("statistics"))).alias("payload")))
+    ends = per_run.select("run_id", (F.col("last_window") + 1).cast("int").alias("window_index"),
+                          F.lit("end_of_data").alias("kind"),
+                          F.to_json(F.struct(F.col("total_rows"), F.col("end").alias("timestamp"))).alias("payload"))
+    return msgs.unionByName(ends)

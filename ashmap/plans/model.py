@@ -139,6 +139,15 @@ def tune_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return table
 
 
+def tuning_report(spark: SparkSession, folder: str) -> dict:
+    """Tune, refit and save the best candidate; return the grid, its held-out metrics and the
+    top feature importances of the saved model."""
+    grid = tune_classifier(spark, folder)
+    model, result = bundle.load(spark, model_path(spark, folder))
+    importances = training.permutation_importance(model, _prepared(spark, folder).test, training.SEED)
+    return {"grid": grid, "metrics": result["metrics"], "params": result["params"], "importances": importances}
+
+
 def permutation_importance(spark: SparkSession, folder: str) -> DataFrame:
     model = load_or_train(spark, folder)
     return training.permutation_importance(model, _prepared(spark, folder).test, training.SEED)
@@ -174,14 +183,31 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return before.join(after, "id")
 
 
+def score_requests(model, posted: DataFrame, with_features: bool = False) -> DataFrame:
+    """Probability of every object in the posted request bodies; optionally with its features."""
+    feats = requests.request_features(posted)
+    extra = [f"_{f}" for f in FEATURES]
+    feats = feats.withColumns({f"_{f}": F.col(f) for f in FEATURES})
+    scored = model.probability(feats, keep=("request_id", "item_pos", "hour_of_day", "month", *extra))
+    out = [F.col("_lat_grid").alias("lat_grid"), F.col("_lon_grid").alias("lon_grid")]
+    if with_features:
+        out = [F.col(f"_{f}").alias(f) for f in FEATURES]
+    return scored.select("request_id", "item_pos", "hour_of_day", "month", *out, "probability")
+
+
+def run_request_scoring(spark: SparkSession, posted: DataFrame, model_dir: str, out_root: str,
+                        with_features: bool = False) -> dict[str, str]:
+    """Load the saved model once, score every posted object, quarantine malformed requests."""
+    model, _ = bundle.load(spark, model_dir)
+    paths = {"scores": os.path.join(out_root, "scores"), "rejects": os.path.join(out_root, "request_rejects")}
+    score_requests(model, posted, with_features).write.mode("overwrite").parquet(paths["scores"])
+    requests.request_rejects(posted).write.mode("overwrite").parquet(paths["rejects"])
+    return paths
+
+
 def score_request_file(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of every object posted in the scoring requests."""
-    model = load_or_train(spark, folder)
-    feats = requests.request_features(read_table(spark, folder, SCORE_REQUESTS)).withColumns(
-        {"_lat_grid": F.col("lat_grid"), "_lon_grid": F.col("lon_grid")})
-    scored = model.probability(feats, keep=("request_id", "item_pos", "hour_of_day", "month", "_lat_grid", "_lon_grid"))
-    return scored.select("request_id", "item_pos", "hour_of_day", "month", F.col("_lat_grid").alias("lat_grid"),
-                         F.col("_lon_grid").alias("lon_grid"), "probability")
+    return score_requests(load_or_train(spark, folder), read_table(spark, folder, SCORE_REQUESTS))
 
 
 # ---------------------------------------------------------------------------------------------
