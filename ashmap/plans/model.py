@@ -29,7 +29,7 @@ def _labelled(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_path(spark: SparkSession, folder: str) -> str:
     key = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:16]
-    return sub_dir(spark, "models", f"near-incident-{key}")
+    return sub_dir(spark, "models", f"near-incident-{bundle.FORMAT_TAG}-{key}")
 
 
 def _features(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,12 +19,13 @@ from ashmap.streaming import replay_stream
 from ashmap.tables import DETECTIONS, PLAYBACK_RUNS, read_table
 
 FEED_START = utc(2023, 6, 1)
+STATE_VERSION = "s1"  # bump when the stream's state layout changes, so old checkpoints are not reused
 FEED_WIDTH_HOURS = 24.0
 
 
 def _state_dir(spark: SparkSession, folder: str, job: str) -> str:
     key = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:16]
-    return sub_dir(spark, "streams", f"{job}-{key}")
+    return sub_dir(spark, "streams", f"{job}-{STATE_VERSION}-{key}")
 
 
 def _detections(spark: SparkSession, folder: str) -> DataFrame:
