@@ -213,3 +213,17 @@ def replay_messages(detections: DataFrame, runs: DataFrame) -> DataFrame:
                           F.lit("end_of_data").alias("kind"),
                           F.to_json(F.struct(F.col("total_rows"), F.col("end").alias("timestamp"))).alias("payload"))
     return msgs.unionByName(ends)
+
+
+def write_window_rows(detections: DataFrame, runs: DataFrame, path: str) -> None:
+    """Write the replay feed as rows, one folder per (run_id, window_index).
+
+    The scalable form of the payloads: rows are range-partitioned on (run, window, time, id)
+    and sorted within files, so a consumer reads a window's folder in order and no window is
+    ever assembled into a single row, however dense it is.
+    """
+    rows = assign_to_windows(detections, run_windows(runs),
+                             cols=("id", "datetime_utc", "latitude", "longitude", "brightness", "frp"))
+    (rows.repartitionByRange("run_id", "window_index", "datetime_utc", "id")
+     .sortWithinPartitions("run_id", "window_index", "datetime_utc", "id")
+     .write.mode("overwrite").partitionBy("run_id", "window_index").parquet(path))

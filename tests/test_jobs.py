@@ -54,3 +54,12 @@ def test_request_scoring_job(spark, sf_small, tmp_path):
     assert "thermal_intensity" in scores.columns
     assert scores.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
     assert os.path.exists(paths["rejects"])
+
+
+def test_window_rows_match_payloads(spark, sf_small, tmp_path):
+    det, runs = read_table(spark, sf_small, "fire_events"), read_table(spark, sf_small, "playback_runs")
+    out = str(tmp_path / "windows")
+    replay.write_window_rows(det, runs, out)
+    written = spark.read.parquet(out).groupBy("run_id", "window_index").count()
+    payloads = replay.batch_payloads(det, runs).select("run_id", "window_index", F.col("fire_count").alias("count"))
+    assert sorted(map(tuple, written.collect())) == sorted(map(tuple, payloads.collect()))
