@@ -4,14 +4,15 @@ A pair is "near" when its haversine distance is at most ``max_km`` and its absol
 at most ``max_hours``, both inclusive. Catalyst cannot turn that condition into a hash join,
 so the join is rewritten as an equi-join on cell keys followed by the exact test:
 
-* time buckets of ``max_hours`` (epoch micros, exact integer floor);
-* latitude bands of ``max_km / 111`` degrees (wider than any pair can span);
-* longitude cells per band, at least as wide as the largest longitude span of a pair with a
+* time buckets of ``s * max_hours`` (epoch micros);
+* latitude bands of ``s * max_km / 111`` degrees (a pair never spans more than max_km / 111);
+* longitude cells per band, at least ``s`` times the largest longitude span of a pair with a
   point in that band (``asin(sin(d/R) / cos(lat))``), wrapped at +-180 degrees; a band whose
   reach touches a pole is a single cell.
 
-The left side keeps one key per row. The right side is expanded to every cell its search box
-overlaps (at most 3 x 3 x 3), so each qualifying pair meets exactly once. Only keys, times,
+with the cell scale ``s`` (2 by default). The left side keeps one key per row. The right
+side is expanded to every cell its search box overlaps (at most 2 x 2 x 2 when s = 2, 3 x 3 x 3
+when s = 1), so each qualifying pair meets exactly once. Only keys, times,
 coordinates and ids travel through the shuffle; wide columns are attached afterwards.
 
 Skew: identical points are collapsed before the join wherever the result allows it (the
@@ -35,10 +36,13 @@ _MIN_KM = 1e-3
 _MIN_MICROS = 1_000_000
 
 
-def _cell_sizes(max_km: float, max_hours: float) -> tuple[int, float, float]:
+CELL_SCALE = 2.0  # cells twice the limits: each replicated row meets at most 2 x 2 x 2 cells
+
+
+def _cell_sizes(max_km: float, max_hours: float, scale: float) -> tuple[int, float, float]:
     km = max(float(max_km), _MIN_KM)
-    width_us = max(int(math.ceil(float(max_hours) * MICROS_PER_HOUR)), _MIN_MICROS)
-    band_deg = km * _LAT_DEG_PER_KM
+    width_us = max(int(math.ceil(float(max_hours) * MICROS_PER_HOUR * scale)), _MIN_MICROS)
+    band_deg = km * _LAT_DEG_PER_KM * scale
     return width_us, band_deg, km
 
 
@@ -52,9 +56,9 @@ def _lon_reach_deg(band: Column, band_deg: float, km: float) -> Column:
         F.degrees(F.asin(ratio)) * F.lit(1.000001) + F.lit(1e-9))
 
 
-def _lon_cells_count(reach: Column) -> Column:
+def _lon_cells_count(reach: Column, scale: float) -> Column:
     return F.when(reach.isNull(), F.lit(1)).otherwise(
-        F.greatest(F.lit(1), F.floor(F.lit(360.0) / reach).cast("int")))
+        F.greatest(F.lit(1), F.floor(F.lit(360.0) / (reach * F.lit(scale))).cast("int")))
 
 
 def _lon_cell(lon: Column, n_cells: Column) -> Column:
@@ -62,22 +66,22 @@ def _lon_cell(lon: Column, n_cells: Column) -> Column:
     return F.pmod(F.floor(F.pmod(lon + F.lit(180.0), F.lit(360.0)) / width).cast("int"), n_cells)
 
 
-def _with_band_grid(df: DataFrame, band_deg: float, km: float) -> DataFrame:
+def _with_band_grid(df: DataFrame, band_deg: float, km: float, scale: float) -> DataFrame:
     """Add the longitude grid of each row's ``_band``: ``_reach`` (NULL: whole circle), ``_n`` cells."""
     return (df.withColumn("_reach", _lon_reach_deg(F.col("_band"), band_deg, km))
-            .withColumn("_n", _lon_cells_count(F.col("_reach"))))
+            .withColumn("_n", _lon_cells_count(F.col("_reach"), scale)))
 
 
 def _keyed_left(df: DataFrame, t: str, lat: str, lon: str, width_us: int, band_deg: float,
-                km: float) -> DataFrame:
+                km: float, scale: float) -> DataFrame:
     tb = F.floor(F.unix_micros(F.col(t)) / F.lit(width_us)).cast("long")
     band = F.floor(F.col(lat) / F.lit(band_deg)).cast("long")
-    keyed = _with_band_grid(df.withColumn("_tb", tb).withColumn("_band", band), band_deg, km)
+    keyed = _with_band_grid(df.withColumn("_tb", tb).withColumn("_band", band), band_deg, km, scale)
     return keyed.withColumn("_lc", _lon_cell(F.col(lon), F.col("_n"))).drop("_reach", "_n")
 
 
 def _keyed_right(df: DataFrame, t: str, lat: str, lon: str, width_us: int, band_deg: float,
-                 km: float, hours: float) -> DataFrame:
+                 km: float, hours: float, scale: float) -> DataFrame:
     us = F.unix_micros(F.col(t))
     h_us = int(round(hours * MICROS_PER_HOUR))
     t_lo = F.floor((us - F.lit(h_us)) / F.lit(width_us)).cast("long")
@@ -87,7 +91,7 @@ def _keyed_right(df: DataFrame, t: str, lat: str, lon: str, width_us: int, band_
     b_hi = F.floor((F.col(lat) + F.lit(lat_reach)) / F.lit(band_deg)).cast("long")
     out = (df.withColumn("_tb", F.explode(F.sequence(t_lo, t_hi)))
            .withColumn("_band", F.explode(F.sequence(b_lo, b_hi))))
-    out = _with_band_grid(out, band_deg, km)
+    out = _with_band_grid(out, band_deg, km, scale)
     n = F.col("_n")
     width = F.lit(360.0) / n
     pos = F.pmod(F.col(lon) + F.lit(180.0), F.lit(360.0))
@@ -104,7 +108,7 @@ def _keyed_right(df: DataFrame, t: str, lat: str, lon: str, width_us: int, band_
 def near_pairs(left: DataFrame, right: DataFrame, max_km: float, max_hours: float,
                left_cols: tuple[str, str, str] = ("t", "lat", "lon"),
                right_cols: tuple[str, str, str] = ("r_t", "r_lat", "r_lon"),
-               right_is_bounded: bool = False) -> DataFrame:
+               right_is_bounded: bool = False, cell_scale: float | None = None) -> DataFrame:
     """All (left, right) row pairs within ``max_km`` and ``max_hours``, both inclusive.
 
     ``left_cols`` and ``right_cols`` name each side's (timestamp, latitude, longitude); all
@@ -115,14 +119,17 @@ def near_pairs(left: DataFrame, right: DataFrame, max_km: float, max_hours: floa
     The replicated side is joined with a shuffle (sort-merge, which adaptive execution can
     split when a cell is hot): size estimates do not account for the replication, so it is
     broadcast only when the caller states it is bounded (``right_is_bounded``, e.g. a sample).
+    ``cell_scale`` (>= 1) sets the cell size as a multiple of the limits: 1 gives the fewest
+    candidates but up to 27 copies of each right row, 2 (default) at most 8 copies.
     """
-    width_us, band_deg, km = _cell_sizes(max_km, max_hours)
+    scale = CELL_SCALE if cell_scale is None else max(float(cell_scale), 1.0)
+    width_us, band_deg, km = _cell_sizes(max_km, max_hours, scale)
     lt, llat, llon = left_cols
     rt, rlat, rlon = right_cols
     lk = _keyed_left(left.where(F.col(lt).isNotNull() & F.col(llat).isNotNull() & F.col(llon).isNotNull()),
-                     lt, llat, llon, width_us, band_deg, km)
+                     lt, llat, llon, width_us, band_deg, km, scale)
     rk = _keyed_right(right.where(F.col(rt).isNotNull() & F.col(rlat).isNotNull() & F.col(rlon).isNotNull()),
-                      rt, rlat, rlon, width_us, band_deg, km, max_hours)
+                      rt, rlat, rlon, width_us, band_deg, km, max_hours, scale)
     rk = F.broadcast(rk) if right_is_bounded else rk.hint("merge")
     joined = lk.join(rk, on=["_tb", "_band", "_lc"], how="inner").drop("_tb", "_band", "_lc")
     dist = haversine_km(F.col(llat), F.col(llon), F.col(rlat), F.col(rlon))
