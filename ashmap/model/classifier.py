@@ -221,9 +221,9 @@ def fit_kernel_svm(train: DataFrame, scaler: Scaler, kernel: str = "rbf", c: flo
         lm = random_sample(scaled, DEFAULT_LANDMARKS, seed).select(*FEATURES).collect()
         landmarks = np.array([[r[f] for f in FEATURES] for r in lm])
     kmap = make_kernel_map(kernel, g, seed, landmarks, dim)
-    from ashmap.model.training import partitions_for
-    mapped = scaled.select("id", F.col("label").cast("double").alias("label"), weight_col,
-                           mapped_column(kmap).alias("z")).coalesce(partitions_for(train)).cache()
+    from ashmap.model.training import partitions_for, spread
+    mapped = spread(scaled.select("id", F.col("label").cast("double").alias("label"), weight_col,
+                                  mapped_column(kmap).alias("z")), partitions_for(train)).cache()
     try:
         model = fit_linear(mapped, c, weight_col, max_iter)
         coef = model.coefficients.toArray().tolist()

@@ -88,6 +88,12 @@ def partitions_for(df: DataFrame) -> int:
     return max(1, min(cap, -(-n // ROWS_PER_PARTITION)))
 
 
+def spread(df: DataFrame, n: int) -> DataFrame:
+    """``df`` in exactly ``n`` partitions (coalesce when it has more, repartition when fewer)."""
+    have = df.rdd.getNumPartitions()
+    return df.coalesce(n) if have >= n else df.repartition(n)
+
+
 def _fold_parts(folded: DataFrame, k: int):
     """Per fold: (scaler, pooled variance ratio, training rows, validation rows)."""
     parts = []
@@ -128,8 +134,8 @@ def cv_aucs(folded: DataFrame, kernel_gammas, cs, seed: int = SEED, k: int = FOL
         sva = va.select(*cols, *scaler.apply())
         land = _landmarks(str_, seed) if kern == "sigmoid" else None
         kmap = make_kernel_map(kern, gamma_value(g, var_ratio), seed, land, dim)
-        mtr = str_.select("label", "copies", mapped_column(kmap).alias("z")).coalesce(n_parts).cache()
-        mva = sva.select("label", "copies", mapped_column(kmap).alias("z")).coalesce(n_parts).cache()
+        mtr = spread(str_.select("label", "copies", mapped_column(kmap).alias("z")), n_parts).cache()
+        mva = spread(sva.select("label", "copies", mapped_column(kmap).alias("z")), n_parts).cache()
         out = {}
         try:
             for c in cs:

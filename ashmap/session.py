@@ -57,10 +57,14 @@ def sub_dir(spark: SparkSession, *parts: str) -> str:
 
 
 def materialize(spark: SparkSession, df):
-    """Write ``df`` to the checkpoint folder and continue from the written copy.
+    """Write ``df`` as Parquet under the working folder and continue from the written copy.
 
-    Used where a plan is read several times (training data): it is computed once and its
-    lineage is cut, so a lost executor does not recompute the upstream joins.
+    Used where a plan is read several times (training data, labelled rows): it is computed
+    once, stored column-compressed on the shared file system, and its lineage is cut, so a
+    lost executor re-reads files instead of recomputing upstream joins.
     """
-    work_dir(spark)
-    return df.checkpoint(eager=True)
+    import uuid
+
+    path = sub_dir(spark, "tables", uuid.uuid4().hex)
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)
