@@ -33,20 +33,31 @@ def positions(df: DataFrame, coarse: list[str], fine: list[str], name: str = "po
               block_by: str | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row in (coarse..., fine...) order.
 
-    Rows are counted per coarse key (a small table: one row per distinct key), offsets come
-    from a running sum over that table, and rows are numbered within their coarse key by the
-    fine columns. ``fine`` must make the order total. ``block_by`` names a non-negative
-    integer fine column whose value, divided by 65,536, is added to the coarse key: the order
-    is unchanged and no numbering group exceeds 65,536 rows even when one coarse key holds a
-    large share of the input.
+    Rows are counted per coarse key; offsets come in two levels from that count table — a
+    running sum over the distinct values of the first coarse column (a small table, e.g. one
+    row per date), plus a running sum partitioned by that column over the remaining keys — and
+    rows are numbered within their coarse key by the fine columns. ``fine`` must make the order
+    total. ``block_by`` names a non-negative integer fine column whose value divided by 65,536
+    joins the coarse key: the order is unchanged and no numbering group exceeds 65,536 rows,
+    even when one coarse key holds a large share of the input.
     """
     keys = list(coarse)
     if block_by is not None:
         df = df.withColumn("_blk", F.floor(F.col(block_by) / F.lit(POSITION_BLOCK)).cast("long"))
         keys.append("_blk")
+    outer, inner = keys[0], keys[1:]
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cnt"))
-    order = Window.orderBy(*[F.col(c).asc_nulls_first() for c in keys]).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, F.coalesce(F.sum("_cnt").over(order), F.lit(0)).cast("long").alias("_off"))
+    outer_counts = counts.groupBy(outer).agg(F.sum("_cnt").alias("_ocnt"))
+    outer_off = outer_counts.select(outer, F.coalesce(F.sum("_ocnt").over(
+        Window.orderBy(F.col(outer).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)).cast("long").alias("_o1"))
+    if inner:
+        by_outer = Window.partitionBy(outer).orderBy(*[F.col(c).asc_nulls_first() for c in inner])
+        inner_off = F.coalesce(F.sum("_cnt").over(by_outer.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    else:
+        inner_off = F.lit(0)
+    offsets = (counts.select(*keys, inner_off.cast("long").alias("_o2")).join(outer_off, outer)
+               .select(*keys, (F.col("_o1") + F.col("_o2")).alias("_off")))
     within = Window.partitionBy(*keys).orderBy(*fine)
     out = (df.join(offsets, on=keys, how="inner")
            .withColumn(name, F.col("_off") + F.row_number().over(within))
