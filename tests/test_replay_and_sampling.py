@@ -114,3 +114,31 @@ def test_positions_split_a_hot_key_without_changing_order(spark):
     out = positions(df.repartition(9), ["k"], ["pos_src"], name="p", block_by="pos_src")
     bad = out.where(F.col("p") != F.col("pos_src") / 3 + 1).count()
     assert bad == 0 and out.count() == n
+
+
+def test_deep_pages_equal_shallow_pages(spark, sf_small):
+    from ashmap.operators import reports
+    det = spark.read.parquet(f"{sf_small}/fire_events.parquet")
+    shallow = reports.chronological_page(det, 300, 1000)
+    old = reports.TOP_K_PAGE_LIMIT
+    reports.TOP_K_PAGE_LIMIT = 0
+    try:
+        deep = reports.chronological_page(det, 300, 1000)
+        assert sorted(map(tuple, deep.collect())) == sorted(map(tuple, shallow.collect()))
+    finally:
+        reports.TOP_K_PAGE_LIMIT = old
+
+
+def test_feed_progress_resumes(spark, tmp_path):
+    src = tmp_path / "src"
+    day = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    runs = spark.createDataFrame([(1, "2024-01-01", "2024-01-05", "slow")],
+                                 "run_id int, start_date string, end_date string, speed string")
+    _det(spark, [day + dt.timedelta(hours=h) for h in (1, 30)]).write.parquet(str(src / "a"))
+    ck, sink = str(tmp_path / "ck"), str(tmp_path / "sink")
+    first = replay_stream.stream_run_progress(spark, replay_stream.detection_stream(spark, str(src / "*")), runs, ck, sink)
+    assert first.first().rows_processed == 2
+    _det(spark, [day + dt.timedelta(hours=h) for h in (5, 200)]).write.parquet(str(src / "b"))  # one row out of range
+    second = replay_stream.stream_run_progress(spark, replay_stream.detection_stream(spark, str(src / "*")), runs, ck, sink)
+    row = second.first()
+    assert row.rows_processed == 3 and row.last_event_time.astimezone(UTC) == day + dt.timedelta(hours=30)
