@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ashmap.functions.timeutil import MICROS_PER_DAY, MICROS_PER_HOUR, parse_date_or_datetime, utc_epoch_day
+from ashmap.functions.timeutil import MICROS_PER_HOUR, parse_date_or_datetime, utc_epoch_day
 
 # Replay speeds: key -> window width in data hours. Unknown keys replay at 'slow'.
 SPEED_HOURS = (("slowest", 6), ("slow", 24), ("normal", 72), ("fast", 168), ("fastest", 336))
