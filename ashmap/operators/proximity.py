@@ -325,7 +325,7 @@ def time_band_counts(detections: DataFrame, incidents: DataFrame, max_hours: flo
                  F.floor((F.unix_micros("r_t") + h_us) / F.lit(width)).cast("long")))))
     det_t = (detections.select(F.col("datetime_utc").alias("t")).where(F.col("t").isNotNull()).distinct()
              .withColumn("_tb", F.floor(F.unix_micros("t") / F.lit(width)).cast("long")))
-    band = (det_t.join(inc_t, "_tb").where(F.abs(F.unix_micros("t") - F.unix_micros("r_t")) <= h_us)
+    band = (det_t.join(inc_t.hint("merge"), "_tb").where(F.abs(F.unix_micros("t") - F.unix_micros("r_t")) <= h_us)
             .groupBy("t").agg(F.sum("r_n").alias("band_incidents")))
     near = (near_pairs(detection_points(detections), incident_points(incidents), max_km, max_hours)
             .groupBy("t", "lat", "lon").agg(F.sum("r_n").alias("near_incidents")))
