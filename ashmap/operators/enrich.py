@@ -116,9 +116,15 @@ def enrichment_summary(enriched: DataFrame) -> DataFrame:
 
 
 def label_detections(detections: DataFrame, incidents: DataFrame, max_km: float = 5.0,
-                     max_hours: float = 12.0, pairs: DataFrame | None = None) -> DataFrame:
-    """The training table: each detection, its nearest incident, a label, calendar and grid."""
-    best = best_incident_per_point(detections, incidents, max_km, max_hours, rule="nearest", pairs=pairs)
+                     max_hours: float = 12.0, pairs: DataFrame | None = None,
+                     replicate: str = "incidents") -> DataFrame:
+    """The training table: each detection, its nearest incident, a label, calendar and grid.
+
+    A detection's row depends only on itself and the incidents, so a sample of detections can
+    be labelled alone (``replicate='detections'`` for a sample of bounded size).
+    """
+    best = best_incident_per_point(detections, incidents, max_km, max_hours, rule="nearest", pairs=pairs,
+                                   replicate=replicate)
     attrs = best.join(
         incidents.select(F.col("id").alias("incident_id"), F.col("event_type").alias("incident_event_type"),
                          F.col("place_name").alias("incident_place_name")),

@@ -170,14 +170,29 @@ def incident_points(incidents: DataFrame) -> DataFrame:
             .agg(F.min("id").alias("incident_id"), F.count(F.lit(1)).alias("r_n")))
 
 
-def point_pairs(detections: DataFrame, incidents: DataFrame, max_km: float, max_hours: float) -> DataFrame:
-    """Near pairs between distinct detection points and distinct incident points."""
-    return near_pairs(detection_points(detections), incident_points(incidents), max_km, max_hours)
+def point_pairs(detections: DataFrame, incidents: DataFrame, max_km: float, max_hours: float,
+                replicate: str = "incidents") -> DataFrame:
+    """Near pairs between distinct detection points and distinct incident points.
+
+    ``replicate='detections'`` copies the detection side into neighbouring cells and
+    broadcasts it instead: for a detection sample of bounded size, so the incidents are
+    neither replicated nor shuffled.
+    """
+    if replicate == "incidents":
+        return near_pairs(detection_points(detections), incident_points(incidents), max_km, max_hours)
+    swap = {"t": "r_t", "lat": "r_lat", "lon": "r_lon"}
+    inc = incident_points(incidents).withColumnsRenamed({v: k for k, v in swap.items()})
+    det = detection_points(detections).withColumnsRenamed(swap)
+    pairs = near_pairs(inc, det, max_km, max_hours, right_is_bounded=True)
+    # give the names back: detection point as (t, lat, lon), incident point as (r_t, r_lat, r_lon)
+    tmp = {k: f"_{k}" for k in swap}
+    return (pairs.withColumnsRenamed(tmp).withColumnsRenamed({v: k for k, v in swap.items()})
+            .withColumnsRenamed({f"_{k}": v for k, v in swap.items()}))
 
 
 def best_incident_per_point(detections: DataFrame, incidents: DataFrame, max_km: float = 5.0,
                             max_hours: float = 12.0, rule: str = "nearest",
-                            pairs: DataFrame | None = None) -> DataFrame:
+                            pairs: DataFrame | None = None, replicate: str = "incidents") -> DataFrame:
     """One row per matched detection point with its chosen incident.
 
     ``rule='nearest'``: least distance, then least gap, then least incident id.
@@ -186,7 +201,7 @@ def best_incident_per_point(detections: DataFrame, incidents: DataFrame, max_km:
     Columns: t, lat, lon, incident_id, distance_km, time_diff_hours, match_confidence.
     """
     if pairs is None:
-        pairs = point_pairs(detections, incidents, max_km, max_hours)
+        pairs = point_pairs(detections, incidents, max_km, max_hours, replicate)
     fields = [F.col("distance_km"), F.col("time_diff_hours"), F.col("incident_id")]
     if rule == "tier":
         fields = [tier_rank(match_tier(F.col("distance_km"), F.col("time_diff_hours"))).alias("tier_rank")] + fields

@@ -164,12 +164,17 @@ def probability_bands(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def spot_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Five random labelled detections: actual label beside the predicted probability."""
-    picked = sampling.random_sample(_labelled(spark, folder), SPOT_CHECK_ROWS, training.SEED).select(
+    """Five random labelled detections: actual label beside the predicted probability.
+
+    Labelled rows are one per detection, so the five are drawn from the detections and only
+    they are labelled (the sample is the replicated side of the proximity join).
+    """
+    det, inc = read_table(spark, folder, DETECTIONS), read_table(spark, folder, INCIDENTS)
+    picked = sampling.random_sample(det, SPOT_CHECK_ROWS, training.SEED)
+    labelled = enrich.label_detections(picked, inc, replicate="detections").select(
         "id", F.col("is_violent_event").alias("actual"))
     model = load_or_train(spark, folder)
-    feats = detection_features(read_table(spark, folder, DETECTIONS).join(picked.select("id"), "id", "left_semi"))
-    return picked.join(model.probability(feats).select("id", "probability"), "id")
+    return labelled.join(model.probability(detection_features(picked)).select("id", "probability"), "id")
 
 
 def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:

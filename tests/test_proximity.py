@@ -148,3 +148,14 @@ def test_enrichment_job_shares_one_join(spark, sf_small, tmp_path):
     summary = {r.metric: r["count"] for r in enrich.run_enrichment(spark, det, inc, str(tmp_path / "e")).collect()}
     direct = {r.metric: r["count"] for r in enrich.enrichment_summary(enrich.refresh_enrichment(det, inc)).collect()}
     assert summary == direct
+
+
+def test_replicating_a_sample_gives_the_same_labels(spark, sf_small):
+    from ashmap.operators.sampling import random_sample
+    from ashmap.tables import read_table
+    det, inc = read_table(spark, sf_small, "fire_events"), read_table(spark, sf_small, "incident_reports")
+    sample = random_sample(det, 300, 3)
+    a = enrich.label_detections(sample, inc, replicate="detections")
+    b = enrich.label_detections(det, inc).join(sample.select("id"), "id", "left_semi")
+    cols = ["id", "is_violent_event", "match_confidence", "distance_km", "incident_event_type"]
+    assert sorted(map(tuple, a.select(cols).collect())) == sorted(map(tuple, b.select(cols).collect()))
