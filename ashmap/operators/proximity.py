@@ -264,15 +264,7 @@ def has_nearby(detections: DataFrame, incidents: DataFrame, max_km: float = 5.0,
     ``replicate`` names the side copied into neighbouring cells: the incidents by default, or
     the detections when they are a sample of bounded size (then broadcast).
     """
-    if replicate == "incidents":
-        hit = point_pairs(detections, incidents, max_km, max_hours).select("t", "lat", "lon").distinct()
-    else:
-        inc = incident_points(incidents).select(F.col("r_t").alias("t"), F.col("r_lat").alias("lat"),
-                                                F.col("r_lon").alias("lon"))
-        det = detection_points(detections).select(F.col("t").alias("r_t"), F.col("lat").alias("r_lat"),
-                                                  F.col("lon").alias("r_lon"))
-        hit = (near_pairs(inc, det, max_km, max_hours, right_is_bounded=True).select(F.col("r_t").alias("t"), F.col("r_lat").alias("lat"),
-                                                             F.col("r_lon").alias("lon")).distinct())
+    hit = point_pairs(detections, incidents, max_km, max_hours, replicate).select("t", "lat", "lon").distinct()
     return join_points(detections, hit, "left_semi")
 
 
