@@ -63,3 +63,11 @@ def test_window_rows_match_payloads(spark, sf_small, tmp_path):
     written = spark.read.parquet(out).groupBy("run_id", "window_index").count()
     payloads = replay.batch_payloads(det, runs).select("run_id", "window_index", F.col("fire_count").alias("count"))
     assert sorted(map(tuple, written.collect())) == sorted(map(tuple, payloads.collect()))
+
+
+def test_sampled_rate_is_close_to_exact(spark, sf_mid):
+    from ashmap.plans import matching
+    est = matching.sampled_match_rate(spark, sf_mid).first()
+    exact = matching.threshold_sweep(spark, sf_mid).where("max_km = 5 AND max_hours = 12").first()
+    assert est.sample_size == min(1000, exact.detections)
+    assert abs(est.estimated_pct - exact.match_pct) <= 5.0
