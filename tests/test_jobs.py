@@ -71,3 +71,15 @@ def test_sampled_rate_is_close_to_exact(spark, sf_mid):
     exact = matching.threshold_sweep(spark, sf_mid).where("max_km = 5 AND max_hours = 12").first()
     assert est.sample_size == min(1000, exact.detections)
     assert abs(est.estimated_pct - exact.match_pct) <= 5.0
+
+
+def test_tile_store_listing(spark, tmp_path):
+    from ashmap.operators import tiles
+    root = tmp_path / "store"
+    for rel, size in [("7/78/44.png", 10), ("7/79/45.png", 0), ("8/150/85.png.part", 5), ("7/Thumbs.db", 3)]:
+        p = root / rel
+        p.parent.mkdir(parents=True, exist_ok=True)
+        p.write_bytes(b"x" * size)
+    listed = tiles.list_tile_files(spark, str(root))
+    got = {(r.zoom, r.x, r.y, r.bytes) for r in tiles.scan_tile_store(listed).collect()}
+    assert got == {(7, 78, 44, 10)}  # the empty tile is skipped by the file source: missing either way
