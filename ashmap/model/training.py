@@ -171,7 +171,7 @@ def grid(kernels=GRID_KERNEL, cs=GRID_C, gammas=GRID_GAMMA) -> list[tuple[str, f
     return [(kern, c, g) for c in cs for g in gammas for kern in kernels]
 
 
-def tune(spark: SparkSession, folded: DataFrame, candidates, seed: int = SEED, parallelism: int = 8,
+def tune(spark: SparkSession, folded: DataFrame, candidates, seed: int = SEED, parallelism: int = 16,
          dim: int = 64, max_iter: int = 30) -> DataFrame:
     """Cross-validated AUC (mean, population deviation) of every candidate; one best row."""
     import statistics
