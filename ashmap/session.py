@@ -33,22 +33,24 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app_nam
     return spark
 
 
+_PRIVATE_DIRS: dict[int, str] = {}
+
+
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints, stream state and written tables.
 
     Uses the cluster's ``spark.checkpoint.dir`` when it is configured. Only when it is unset
-    (a local session, a test) does it create a private folder and register it as the
-    checkpoint directory, so that later calls in the same session reuse it.
+    (a local session, a test) does it create a private folder, once per Spark context, and
+    register it as the context's checkpoint directory.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        configured = jdir.get() if jdir.isDefined() else None
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="ashmap-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured
+    if configured:
+        return configured
+    key = id(spark.sparkContext)
+    if key not in _PRIVATE_DIRS:
+        _PRIVATE_DIRS[key] = tempfile.mkdtemp(prefix="ashmap-")
+        spark.sparkContext.setCheckpointDir(_PRIVATE_DIRS[key])
+    return _PRIVATE_DIRS[key]
 
 
 def sub_dir(spark: SparkSession, *parts: str) -> str:
