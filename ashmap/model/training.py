@@ -127,13 +127,13 @@ def cv_aucs(folded: DataFrame, kernel_gammas, cs, seed: int = SEED, k: int = FOL
     n_parts = partitions_for(folded)
 
     def run(task):
-        kern, g, f = task
+        kern, gv, f = task
         scaler, var_ratio, tr, va = parts[f]
         cols = ("id", F.col("label").cast("double").alias("label"), "copies")
         str_ = tr.select(*cols, *scaler.apply())
         sva = va.select(*cols, *scaler.apply())
         land = _landmarks(str_, seed) if kern == "sigmoid" else None
-        kmap = make_kernel_map(kern, gamma_value(g, var_ratio), seed, land, dim)
+        kmap = make_kernel_map(kern, gv, seed, land, dim)
         mtr = spread(str_.select("label", "copies", mapped_column(kmap).alias("z")), n_parts).cache()
         mva = spread(sva.select("label", "copies", mapped_column(kmap).alias("z")), n_parts).cache()
         out = {}
@@ -142,20 +142,24 @@ def cv_aucs(folded: DataFrame, kernel_gammas, cs, seed: int = SEED, k: int = FOL
                 svc = fit_linear(mtr, float(c), "copies", max_iter)
                 scored = svc.transform(mva).select(
                     "label", "copies", vector_to_array("rawPrediction")[1].alias("margin"))
-                out[(kern, float(c), str(g), f)] = mx.roc_auc(scored, score_col="margin", weight_col="copies")
+                out[(kern, gv, float(c), f)] = mx.roc_auc(scored, score_col="margin", weight_col="copies")
         finally:
             mtr.unpersist()
             mva.unpersist()
         return out
 
-    tasks = [(kern, g, f) for kern, g in kernel_gammas for f in range(k)]
+    # gamma names resolve per fold ('scale' and 'auto' often coincide): fit each value once
+    resolved = {(kern, g, f): gamma_value(g, parts[f][1]) for kern, g in kernel_gammas for f in range(k)}
+    tasks = sorted({(kern, gv, f) for (kern, _, f), gv in resolved.items()})
     results = {}
     with cf.ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         for part in pool.map(run, tasks):
             results.update(part)
     by_cand = {}
-    for (kern, c, g, f), auc in sorted(results.items(), key=lambda kv: kv[0][3]):
-        by_cand.setdefault((kern, c, g), []).append(auc)
+    for kern, g in kernel_gammas:
+        for c in cs:
+            by_cand[(kern, float(c), str(g))] = [results[(kern, resolved[(kern, g, f)], float(c), f)]
+                                                for f in range(k)]
     return by_cand
 
 
