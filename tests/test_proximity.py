@@ -159,3 +159,10 @@ def test_replicating_a_sample_gives_the_same_labels(spark, sf_small):
     b = enrich.label_detections(det, inc).join(sample.select("id"), "id", "left_semi")
     cols = ["id", "is_violent_event", "match_confidence", "distance_km", "incident_event_type"]
     assert sorted(map(tuple, a.select(cols).collect())) == sorted(map(tuple, b.select(cols).collect()))
+
+
+def test_replicated_side_is_shuffled_not_broadcast(spark, sf_small):
+    from ashmap.plans import matching
+    plan = matching.proximity_pairs(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan
+    assert "BroadcastHashJoin" not in plan
