@@ -41,7 +41,7 @@ class LanguageModel:
 
     ``steps[state * width + symbol]`` is twice the next state times ``width``, plus 1 if the move
     began a new phrase; the last column, ``padding``, leads nowhere. ``symbols`` maps bytes to
-    columns; ``roots`` and ``bits`` (the cost of a phrase) belong to ``languages``, which stand in
+    columns; ``roots`` (where a block begins) and ``bits`` (the cost of a phrase) belong to ``languages``, which stand in
     order of their share, commonest first.
     """
 
@@ -99,17 +99,17 @@ def build(references: dict[str, bytes]) -> LanguageModel:
     width, tables, roots, begin = len(seen) + 2, [], [], 0
     for text in references.values():
         states = suffix_automaton(text)
-        table = np.full((len(states), width), -1, dtype=np.int64)
+        table = np.full((len(states) + 1, width), -1, dtype=np.int64)  # the last state is between phrases
         for k, moves in enumerate(states):
             for symbol, to in moves.items():
                 table[k, symbols[symbol]] = to
-        restart = np.where(table[0] >= 0, table[0], 0)  # an unseen byte is a phrase of its own
+        restart = np.where(table[0] >= 0, table[0], len(states))  # an unseen byte is a phrase of its own
         steps = np.where(table >= 0, table, restart)
         new = table < 0
         new[:, -1] = False
         tables.append(((steps + begin) * width * 2 + new).astype(np.int32))
-        roots.append(begin * width)
-        begin += len(states)
+        roots.append((begin + len(states)) * width)
+        begin += len(table)
     bits = np.array([math.log2(max(2, len(x))) for x in references.values()])
     return LanguageModel(list(references), np.concatenate(tables).ravel(), symbols, np.array(roots, dtype=np.int32), bits,
                          width - 1)
@@ -162,7 +162,7 @@ def phrase_counts(column: pa.Array, model: LanguageModel) -> tuple[np.ndarray, n
         symbols[np.arange(len(plain)) + np.repeat(begin[:-1] * BLOCK - cuts[:-1], size)] = model.symbols[plain]
         found = parse(np.ascontiguousarray(symbols.reshape(-1, BLOCK).T), model)
         total = np.concatenate([np.zeros((len(found), 1), dtype=np.int64), np.cumsum(found, axis=1)], axis=1)
-        counts[first:end] = (total[:, begin[1:]] - total[:, begin[:-1]]).T + 1  # the phrase that the end cuts off
+        counts[first:end] = (total[:, begin[1:]] - total[:, begin[:-1]]).T
         lengths[first:end] = size
     return counts, lengths
 

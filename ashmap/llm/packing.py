@@ -52,7 +52,7 @@ class ByteBpe:
 
 
 class ShardIndex:
-    """BM25 postings over the documents of one shard, for token ids that under a tenth of them hold.
+    """BM25 postings over the documents of one shard, for token ids that at most a tenth of them hold.
 
     Commoner ids weigh next to nothing in BM25 and are left out of the index, never of the result.
     """
@@ -60,10 +60,10 @@ class ShardIndex:
     def __init__(self, documents: list[np.ndarray]):
         n = len(documents)
         length = np.array([len(d) for d in documents])
-        ids = np.concatenate(documents).astype(np.int64)
-        rare = (np.bincount(ids) < max(2, n / 10))[ids]
-        key, count = np.unique(ids[rare] * n + np.repeat(np.arange(n), length)[rare], return_counts=True)
-        term, self.document = np.divmod(key, n)
+        key, count = np.unique(np.concatenate(documents).astype(np.int64) * n + np.repeat(np.arange(n), length), return_counts=True)
+        term, document = np.divmod(key, n)
+        rare = (np.bincount(term) <= max(2, n / 10))[term]
+        term, self.document, count = term[rare], document[rare], count[rare]
         self.terms, self.begin, holders = np.unique(term, return_index=True, return_counts=True)
         self.end = self.begin + holders
         idf = np.log(1 + (n - holders + 0.5) / (holders + 0.5))

@@ -172,7 +172,8 @@ def fit(documents: DataFrame) -> np.ndarray:
     place = F.xxhash64("text")
     sample = texts.where(F.shiftrightunsigned(place, 11) / float(1 << 53) < share).select("text").distinct()
     weights = sample.orderBy(F.xxhash64("text"), "text").limit(2 * FIT_TEXTS).coalesce(1).mapInArrow(train, "weight double")
-    return np.array([r["weight"] for r in weights.collect()])
+    found = [r["weight"] for r in weights.collect()]
+    return np.array(found) if found else np.zeros(BUCKETS + 1)  # nothing to learn from: every text is accepted
 
 
 def score_texts(column: pa.Array, weights: np.ndarray) -> np.ndarray:

@@ -3,7 +3,7 @@
 Pages whose outcome is known (bad or not) give each host a rate of bad pages. Few pages say
 little, so a host's rate is shrunk towards that of its registered domain, a domain's towards its
 suffix, and a suffix's towards all pages. Each level has a beta prior whose weight follows from how
-much rates differ at that level beyond chance. A host is blocked when the lower bound of its
+much rates differ at that level beyond chance, and leaves out the pages of the member that it is for. A host is blocked when the lower bound of its
 posterior bad rate passes a limit.
 """
 
@@ -80,20 +80,22 @@ def reputations(outcomes: DataFrame) -> DataFrame:
     """
     hosts = outcomes.where("bad is not null").groupBy("host").agg(F.sum(F.col("bad").cast("double")).alias("bad"), F.count("*").alias("pages"))
     hosts = hosts.withColumns(site_levels(F.col("host")))
-    total = hosts.agg(F.sum("bad").alias("bad"), F.sum("pages").alias("pages")).first()
-    parent = hosts.sparkSession.createDataFrame([("", ((total["bad"] or 0.0) + 0.5) / ((total["pages"] or 0) + 1))], "up string, parent_rate double")
+    parent = hosts.agg(F.lit("").alias("up"), F.coalesce(F.sum("bad"), F.lit(0.0)).alias("up_bad"), F.coalesce(F.sum("pages"), F.lit(0)).alias("up_pages"),
+                       F.lit(0.5).alias("up_a"), F.lit(0.5).alias("up_b"))
     out = None
     for level, above in zip(LEVELS, (F.lit(""), F.col("suffix"), F.col("domain"))):
         own = hosts.groupBy(F.col(level).alias("name"), above.alias("up")).agg(F.sum("bad").alias("bad"), F.sum("pages").alias("pages"))
-        own = own.join(parent, "up")
+        others = (F.col("up_bad") - F.col("bad") + F.col("up_a")) / (F.col("up_pages") - F.col("pages") + F.col("up_a") + F.col("up_b"))
+        own = own.join(parent, "up").select("name", "bad", "pages", others.alias("parent_rate"))
         weight = _prior_weight(own)
-        a = F.col("bad") + weight * F.col("parent_rate")
-        b = F.col("pages") - F.col("bad") + weight * (1 - F.col("parent_rate"))
+        own = own.select("name", "bad", "pages", (weight * F.col("parent_rate")).alias("a0"), (weight * (1 - F.col("parent_rate"))).alias("b0"))
+        a, b = F.col("bad") + F.col("a0"), F.col("pages") - F.col("bad") + F.col("b0")
         rate = a / (a + b)
-        own = own.select(F.lit(level).alias("level"), "name", "pages", rate.alias("bad_rate"),
-                         (rate - DEVIATIONS * F.sqrt(a * b / (a + b) ** 2 / (a + b + 1))).alias("lower_bound"))
-        out = own if out is None else out.unionByName(own)
-        parent = own.select(F.col("name").alias("up"), F.col("bad_rate").alias("parent_rate"))
+        known = own.select(F.lit(level).alias("level"), "name", "pages", rate.alias("bad_rate"),
+                           (rate - DEVIATIONS * F.sqrt(a * b / (a + b) ** 2 / (a + b + 1))).alias("lower_bound"))
+        out = known if out is None else out.unionByName(known)
+        parent = own.select(F.col("name").alias("up"), F.col("bad").alias("up_bad"), F.col("pages").alias("up_pages"),
+                            F.col("a0").alias("up_a"), F.col("b0").alias("up_b"))
     return out
 
 
