@@ -46,7 +46,8 @@ def tier_rank(tier: Column) -> Column:
 
 def grid_tenth(value: Column) -> Column:
     """Snap to 0.1 degree by truncating toward zero (-48.37 -> -48.3)."""
-    return (value * 10).cast("int") / F.lit(10.0)
+    tenths = value * 10
+    return (tenths - tenths % 1 + 0.0) / F.lit(10.0)
 
 
 def tile_x(lon: Column, zoom: Column) -> Column:

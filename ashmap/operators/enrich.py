@@ -166,7 +166,7 @@ def write_enrichment(spark: SparkSession, enriched: DataFrame, training: DataFra
     enriched_path = os.path.join(out_root, "enriched", f"version={version}")
     training_path = os.path.join(out_root, "training")
     (enriched.withColumn("ym", F.date_format(utc_date(F.col("datetime_utc")), "yyyy-MM"))
-     .repartitionByRange("datetime_utc", "id").sortWithinPartitions("datetime_utc", "id")
+     .repartitionByRange("datetime_utc", "id").sortWithinPartitions("ym", "datetime_utc", "id")
      .write.mode("error").partitionBy("ym").parquet(enriched_path))
     training.write.mode("overwrite" if refresh_training else "ignore").parquet(training_path)
     display_view(spark.read.parquet(enriched_path).drop("ym")).createOrReplaceTempView(view_name)

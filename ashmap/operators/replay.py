@@ -128,7 +128,7 @@ def gap_cutoff(detections: DataFrame, runs: DataFrame, look_ahead_days: int = 30
     """
     wc = window_counts(detections, run_windows(runs))
     ahead = Window.partitionBy("run_id").orderBy("window_index").rowsBetween(1, Window.unboundedFollowing)
-    limit = F.least(F.col("window_start") + F.expr(f"INTERVAL {int(look_ahead_days)} DAYS"), F.col("end"))
+    limit = F.least(F.timestamp_micros(F.unix_micros("window_start") + int(look_ahead_days) * 24 * MICROS_PER_HOUR), F.col("end"))
     nxt = F.min("first_time").over(ahead)
     flagged = wc.withColumn("_trig", (F.col("fire_count") == 0) & (nxt.isNull() | (nxt > limit)))
     first = flagged.where("_trig").groupBy("run_id").agg(

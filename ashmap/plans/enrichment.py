@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ashmap.functions.timeutil import utc
+from ashmap.functions.timeutil import ts_lit, utc
 from ashmap.operators import enrich
 from ashmap.plans.matching import NEAR_PAIRS_SQL
 from ashmap.tables import DETECTIONS, INCIDENTS, read_table
@@ -36,7 +39,12 @@ def display_view(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def display_range(spark: SparkSession, folder: str) -> DataFrame:
-    return enrich.display_range(display_view(spark, folder), DISPLAY_START, DISPLAY_END)
+    """One day's display rows; both tables are cut to the times that matter before they are joined."""
+    det, inc = _inputs(spark, folder)
+    reach = timedelta(hours=12)
+    det = det.where(F.col("datetime_utc").between(ts_lit(DISPLAY_START), ts_lit(DISPLAY_END)))
+    inc = inc.where(F.col("datetime").between(ts_lit(DISPLAY_START - reach), ts_lit(DISPLAY_END + reach)))
+    return enrich.display_range(enrich.display_view(enrich.refresh_enrichment(det, inc)), DISPLAY_START, DISPLAY_END)
 
 
 def attach_palette(spark: SparkSession, folder: str) -> DataFrame:

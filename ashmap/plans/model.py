@@ -21,15 +21,16 @@ from ashmap.sources import requests
 from ashmap.tables import DETECTIONS, INCIDENTS, SCORE_REQUESTS, read_table
 
 SPOT_CHECK_ROWS = 5
+TUNED = "near-incident-tuned"
 
 
 def _labelled(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.label_detections(read_table(spark, folder, DETECTIONS), read_table(spark, folder, INCIDENTS))
 
 
-def model_path(spark: SparkSession, folder: str) -> str:
-    key = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:16]
-    return sub_dir(spark, "models", f"near-incident-{bundle.FORMAT_TAG}-{key}")
+def model_path(spark: SparkSession, folder: str, kind: str = "near-incident") -> str:
+    key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
+    return sub_dir(spark, "models", f"{kind}-{bundle.FORMAT_TAG}-{key}")
 
 
 def _features(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +77,7 @@ def _prepared(spark: SparkSession, folder: str) -> training.Prepared:
 
 
 def fit_and_save(spark: SparkSession, folder: str, kernel: str = training.DEFAULT_KERNEL,
-                 c: float = training.DEFAULT_C, gamma=training.DEFAULT_GAMMA) -> tuple:
+                 c: float = training.DEFAULT_C, gamma=training.DEFAULT_GAMMA, kind: str = "near-incident") -> tuple:
     """Train on the balanced training split, evaluate on the test split, save the bundle."""
     prep = _prepared(spark, folder)
     train = materialize(spark, prep.train)
@@ -85,7 +86,7 @@ def fit_and_save(spark: SparkSession, folder: str, kernel: str = training.DEFAUL
     result["train_rows"] = int(train.agg(F.sum("copies")).first()[0] or 0)
     params = {"kernel": kernel, "C": c, "gamma": str(gamma), "gamma_value": model.kmap.gamma,
               "seed": training.SEED, "map_dim": len(model.kmap.matrix)}
-    bundle.save(spark, model, model_path(spark, folder), result, params)
+    bundle.save(spark, model, model_path(spark, folder, kind), result, params)
     return model, result, prep
 
 
@@ -129,13 +130,13 @@ def cross_validate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tune_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Grid search over kernel, C and gamma by five-fold AUC; the best is refit and saved."""
+    """Grid search over kernel, C and gamma by five-fold AUC; the best is refit and saved beside the default model."""
     folded = materialize(spark, training.with_folds(_prepared(spark, folder).train))
     table = training.tune(spark, folded, training.grid())
     table = materialize(spark, table)
     best = table.where("is_best").first()
     fit_and_save(spark, folder, best["kernel"], best["c"],
-                 best["gamma"] if best["gamma"] in ("scale", "auto") else float(best["gamma"]))
+                 best["gamma"] if best["gamma"] in ("scale", "auto") else float(best["gamma"]), kind=TUNED)
     return table
 
 
@@ -143,7 +144,7 @@ def tuning_report(spark: SparkSession, folder: str) -> dict:
     """Tune, refit and save the best candidate; return the grid, its held-out metrics and the
     top feature importances of the saved model."""
     grid = tune_classifier(spark, folder)
-    model, result = bundle.load(spark, model_path(spark, folder))
+    model, result = bundle.load(spark, model_path(spark, folder, TUNED))
     importances = training.permutation_importance(model, _prepared(spark, folder).test, training.SEED)
     return {"grid": grid, "metrics": result["metrics"], "params": result["params"], "importances": importances}
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ashmap.functions.timeutil import ts_lit, utc
-from ashmap.operators import enrich, proximity, reports
+from ashmap.operators import enrich, proximity, repeats, reports
 from ashmap.plans import matching
 from ashmap.plans.enrichment import LABEL_DETECTIONS_SQL
 from ashmap.plans.matching import NEAREST_MATCH_SQL
@@ -97,6 +97,16 @@ def overlap_report(spark: SparkSession, folder: str) -> DataFrame:
     return ext.unionByName(top).unionByName(sweep).unionByName(kw).unionByName(pairs)
 
 
+def hot_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Coordinates with detections on 30 or more days."""
+    return repeats.hot_sources(read_table(spark, folder, DETECTIONS))
+
+
+def incident_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Incident reports with the copies that were imported again under new ids."""
+    return repeats.collapse_copies(read_table(spark, folder, INCIDENTS))
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the tests.
 # ---------------------------------------------------------------------------------------------
@@ -170,3 +180,16 @@ SELECT * FROM (
   FROM fire_events)
 WHERE row_pos > 20000 AND row_pos <= 30000
 """
+
+HOT_SOURCES_SQL = """
+SELECT latitude, longitude, count(*) AS detections, count(DISTINCT datetime_utc::DATE) AS active_days,
+       min(datetime_utc) AS first_seen, max(datetime_utc) AS last_seen
+FROM fire_events WHERE NOT (latitude = 0 AND longitude = 0)
+GROUP BY latitude, longitude HAVING count(DISTINCT datetime_utc::DATE) >= 30
+"""
+
+INCIDENT_COPIES_SQL = """
+SELECT min(id) AS id, datetime, longitude, latitude, place_name, event_type, headline,
+       count(*) - 1 AS copy_count, list_sort(list(id))[2:] AS copy_ids
+FROM incident_reports GROUP BY datetime, longitude, latitude, place_name, event_type, headline
+"""

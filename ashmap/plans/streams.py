@@ -1,7 +1,8 @@
 """Streaming jobs over the detection table of a data folder.
 
-Checkpoints and sinks live under the session's working folder, keyed by the data folder, so
-running a job again resumes from its checkpoint instead of starting over.
+Checkpoints and sinks live under the session's working folder, keyed by the data folder and the
+version of its table: running a job again resumes from its checkpoint, and a table that was
+replaced is read from the start.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from ashmap.functions.timeutil import utc
 from ashmap.operators import replay
 from ashmap.session import sub_dir
 from ashmap.streaming import replay_stream
-from ashmap.tables import DETECTIONS, PLAYBACK_RUNS, read_table
+from ashmap.tables import DETECTIONS, PLAYBACK_RUNS, read_table, table_path
 
 FEED_START = utc(2023, 6, 1)
 STATE_VERSION = "s1"  # bump when the stream's state layout changes, so old checkpoints are not reused
@@ -24,12 +25,13 @@ FEED_WIDTH_HOURS = 24.0
 
 
 def _state_dir(spark: SparkSession, folder: str, job: str) -> str:
-    key = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:16]
+    version = replay_stream.table_version(spark, table_path(folder, DETECTIONS))
+    key = hashlib.sha1(f"{folder.rstrip('/')} {version}".encode()).hexdigest()[:16]
     return sub_dir(spark, "streams", f"{job}-{STATE_VERSION}-{key}")
 
 
 def _detections(spark: SparkSession, folder: str) -> DataFrame:
-    return replay_stream.detection_stream(spark, folder, glob=f"{DETECTIONS}.parquet")
+    return replay_stream.table_stream(spark, table_path(folder, DETECTIONS))
 
 
 def stream_replay(spark: SparkSession, folder: str) -> DataFrame:
