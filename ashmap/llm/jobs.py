@@ -79,7 +79,7 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_outcomes(pages: DataFrame, documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """host and bad (0/1) of the pages that show a labelled document.
+    """host, bad (0/1) and number of the pages that show a labelled document.
 
     A page's title is the beginning of its document's first line. A document is bad if labelled
     toxic or of low quality. Titles whose documents have different outcomes tell nothing.
@@ -91,8 +91,9 @@ def page_outcomes(pages: DataFrame, documents: DataFrame, labels: DataFrame) ->
     known = (documents.select("doc_id", F.left(F.substring_index("text", "\n", 1), F.lit(TITLE)).alias("title"))
              .join(labels.select("doc_id", bad.alias("bad")).where("bad is not null"), "doc_id")
              .groupBy("title").agg(F.min("bad").alias("bad"), F.max("bad").alias("most")).where("bad = most and title != ''"))
-    return pages.select(url_reputation.url_parts(F.col("url"))["host"].alias("host"), title.alias("title")).join(
-        known, "title").select("host", "bad")
+    # Pages are counted before the join: a title that very many share is one row per host there.
+    shown = pages.groupBy(title.alias("title"), url_reputation.url_parts(F.col("url"))["host"].alias("host")).agg(F.count("*").alias("pages"))
+    return shown.join(known, "title").select("host", "bad", "pages")
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

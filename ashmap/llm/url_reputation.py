@@ -73,12 +73,13 @@ def _prior_weight(rates: DataFrame) -> float:
 
 
 def reputations(outcomes: DataFrame) -> DataFrame:
-    """Posterior bad rate per host from ``outcomes`` (host, bad 0/1; null outcomes don't count).
+    """Posterior bad rate per host from ``outcomes`` (host, bad 0/1, number of such pages; null outcomes don't count).
 
     Returns host, pages, bad_rate and lower_bound for every host of ``outcomes``, and for each domain
     and suffix what a host there without pages gets: columns level and name tell which.
     """
-    hosts = outcomes.where("bad is not null").groupBy("host").agg(F.sum(F.col("bad").cast("double")).alias("bad"), F.count("*").alias("pages"))
+    hosts = outcomes.where("bad is not null").groupBy("host").agg(
+        F.sum((F.col("bad") * F.col("pages")).cast("double")).alias("bad"), F.sum("pages").alias("pages"))
     hosts = hosts.withColumns(site_levels(F.col("host")))
     parent = hosts.agg(F.lit("").alias("up"), F.coalesce(F.sum("bad"), F.lit(0.0)).alias("up_bad"), F.coalesce(F.sum("pages"), F.lit(0)).alias("up_pages"),
                        F.lit(0.5).alias("up_a"), F.lit(0.5).alias("up_b"))

@@ -64,8 +64,8 @@ def test_rules_and_reputation(spark):
     urls = ["http://WWW.example.com/en/1?x=/es/", "https://a.example.com/en/2", "https://example.com/de", "http://notexample.com/en/", "http://com",
             "http://x.net/es/#a", "http://x.net/ES/", "nothing", None, "", "http://bad.org/1", "http://new.bad.org/1", "http://few.org/", "http://good.org?/a://b"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").withColumn("host", F.lit("clash"))
-    outcomes = [("bad.org", 1)] * 40 + [("few.org", 1)] + [(f"site{k}.org", 0) for k in range(5) for _ in range(40)] + [("good.org", None)]
-    found = {r["page_id"]: r for r in url_reputation.judge(pages, rules, spark.createDataFrame(outcomes, "host string, bad int")).collect()}
+    outcomes = [("bad.org", 1, 15), ("bad.org", 1, 25), ("few.org", 1, 1), ("good.org", None, 9)] + [(f"site{k}.org", 0, 40) for k in range(5)]
+    found = {r["page_id"]: r for r in url_reputation.judge(pages, rules, spark.createDataFrame(outcomes, "host string, bad int, pages long")).collect()}
     assert len(found) == len(urls)
     for i, url in enumerate(urls):
         parts = urlsplit(url) if url and "://" in url else None
@@ -76,5 +76,5 @@ def test_rules_and_reputation(spark):
         if rule:
             assert found[i]["verdict"] == rule.verdict
     assert [found[i]["verdict"] for i in (7, 8, 10, 11, 12, 13)] == ["allow", "allow", "block", "block", "allow", "allow"]
-    bare = url_reputation.judge(pages, [], spark.createDataFrame([], "host string, bad int"))
+    bare = url_reputation.judge(pages, [], spark.createDataFrame([], "host string, bad int, pages long"))
     assert {r["verdict"] for r in bare.collect()} == {"allow"}
