@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ashmap.llm import packing, quality, simhash, toxicity
 from ashmap.llm.jobs import TOKENIZER, shared_text
-from ashmap.session import write_copy
+from ashmap.session import drop_copy, write_copy
 from ashmap.tables import read_table
 
 
@@ -39,7 +39,9 @@ STAGES = [("toxicity", drop_toxic), ("quality", drop_poor), ("near-duplicates",
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of ``folder``."""
-    docs = read_table(spark, folder, "documents")
+    docs, path = read_table(spark, folder, "documents"), None
     for _, stage in STAGES:
-        docs, _ = write_copy(spark, stage(spark, docs, folder))
+        (docs, path), before = write_copy(spark, stage(spark, docs, folder)), path
+        if before:
+            drop_copy(spark, before)
     return docs
