@@ -6,6 +6,7 @@ import csv
 import io
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ashmap.functions.text import json_object, number
@@ -92,3 +93,20 @@ def test_hot_sources_are_flagged_and_copies_collapse_once(spark, sf_small):
     once = repeats.collapse_copies(incidents)
     assert once.agg(F.sum(F.col("copy_count") + 1)).first()[0] == incidents.count()
     assert repeats.collapse_copies(once.select(*incidents.columns)).where("copy_count > 0").count() == 0
+
+
+def test_stopped_import_is_finished_by_the_next(spark, tmp_path, monkeypatch):
+    lines = ["datetime,lon,lat,place_name,event_type,headline", "2025-07-01,30,50,Town,fire,x", "2025-07-02,31,51,Town,fire,y"]
+    records = spark.createDataFrame([(f, i + 1, t) for f in ("a", "b") for i, t in enumerate(lines)], "file_name string, line_no int, record_text string")
+    table, state = str(tmp_path / "incidents"), str(tmp_path / "state")
+
+    def stop(*_):
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(incident_csv, "_record_files", stop)
+        with pytest.raises(RuntimeError):
+            incident_csv.run_import(spark, records.where("file_name = 'a'"), table, state)
+    for _ in range(2):
+        incident_csv.run_import(spark, records, table, state)
+        assert sorted(r["id"] for r in spark.read.parquet(table).collect()) == [1, 2, 3, 4]
