@@ -81,17 +81,13 @@ ROWS_PER_PARTITION = 8_192
 
 
 def partitions_for(df: DataFrame) -> int:
-    """Partitions for iterative training on ``df``: about 8k rows each, at most the cluster's
-    default parallelism. Small inputs then cost one task per iteration instead of many."""
-    n = df.count()
-    cap = df.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cap, -(-n // ROWS_PER_PARTITION)))
+    """Partitions for iterative training on ``df``: about 8k rows each, however many rows there are."""
+    return max(1, -(-df.count() // ROWS_PER_PARTITION))
 
 
 def spread(df: DataFrame, n: int) -> DataFrame:
-    """``df`` in exactly ``n`` partitions (coalesce when it has more, repartition when fewer)."""
-    have = df.rdd.getNumPartitions()
-    return df.coalesce(n) if have >= n else df.repartition(n)
+    """``df`` in ``n`` even partitions."""
+    return df.repartition(n)
 
 
 def _fold_parts(folded: DataFrame, k: int):

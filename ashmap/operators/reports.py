@@ -98,29 +98,25 @@ def match_rate_by_month(labelled: DataFrame) -> DataFrame:
             .withColumn("match_rate_pct", F.col("matched") * 100.0 / F.col("detections")))
 
 
-TOP_K_PAGE_LIMIT = 1_000_000
-
-
 def chronological_page(detections: DataFrame, limit: int, offset: int) -> DataFrame:
     """Rows offset+1 .. offset+limit in (datetime_utc, id) order, with their position.
 
-    Shallow pages are a top-k of offset+limit rows (each partition keeps at most that many
-    before the merge). Deeper pages number every row exactly with two-level offsets (UTC day,
-    then timestamp and an id block) and keep the requested range, so no task ever holds more
-    than a bounded share of the table.
+    Counts per UTC day tell which days the page touches. Only their rows are numbered, by
+    timestamp and then in blocks of ids, so no task sorts more than a bounded share of them.
     """
     from pyspark.sql import Window
 
-    cols = detections.select("id", "datetime_utc", "latitude", "longitude")
-    if offset + limit <= TOP_K_PAGE_LIMIT:
-        top = cols.orderBy("datetime_utc", "id").limit(offset + limit)
-        w = Window.orderBy("datetime_utc", "id")
-        numbered = top.withColumn("row_pos", F.row_number().over(w).cast("long"))
-    else:
-        from ashmap.functions.ranking import positions
-        from ashmap.functions.timeutil import utc_epoch_day
-        # ids shifted to be non-negative, as the order-preserving id blocks require
-        keyed = cols.withColumns({"_day": utc_epoch_day(F.col("datetime_utc")), "_id0": F.col("id") + F.lit(2 ** 62)})
-        numbered = positions(keyed, ["_day", "datetime_utc"], ["id"], name="row_pos", block_by="_id0")
+    from ashmap.functions.ranking import positions
+    from ashmap.functions.timeutil import utc_epoch_day
+
+    # ids shifted to be non-negative, as the order-preserving id blocks require
+    rows = detections.select("id", "datetime_utc", "latitude", "longitude").withColumns(
+        {"_day": utc_epoch_day(F.col("datetime_utc")), "_id0": F.col("id") + F.lit(2 ** 62)})
+    earlier = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)  # one row per day
+    days = rows.groupBy("_day").agg(F.count("*").alias("_n")).withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    days = days.where((F.col("_before") < offset + limit) & (F.col("_before") + F.col("_n") > offset))
+    skipped = days.agg(F.coalesce(F.min("_before"), F.lit(0))).first()[0]
+    numbered = positions(rows.join(days.select("_day"), "_day", "left_semi"), ["_day", "datetime_utc"], ["id"],
+                         name="row_pos", block_by="_id0").withColumn("row_pos", F.col("row_pos") + F.lit(skipped).cast("long"))
     return (numbered.where((F.col("row_pos") > offset) & (F.col("row_pos") <= offset + limit))
             .select("row_pos", "id", "datetime_utc", "latitude", "longitude"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from ashmap.operators import replay, sampling
@@ -116,17 +117,14 @@ def test_positions_split_a_hot_key_without_changing_order(spark):
     assert bad == 0 and out.count() == n
 
 
-def test_deep_pages_equal_shallow_pages(spark, sf_small):
+@pytest.mark.parametrize("limit, offset", [(300, 1000), (5, 0), (10, 10**9)])
+def test_page_equals_a_full_sort(spark, sf_small, limit, offset):
     from ashmap.operators import reports
     det = spark.read.parquet(f"{sf_small}/fire_events.parquet")
-    shallow = reports.chronological_page(det, 300, 1000)
-    old = reports.TOP_K_PAGE_LIMIT
-    reports.TOP_K_PAGE_LIMIT = 0
-    try:
-        deep = reports.chronological_page(det, 300, 1000)
-        assert sorted(map(tuple, deep.collect())) == sorted(map(tuple, shallow.collect()))
-    finally:
-        reports.TOP_K_PAGE_LIMIT = old
+    ordered = sorted((r["datetime_utc"], r["id"]) for r in det.select("datetime_utc", "id").collect())
+    page = reports.chronological_page(det, limit, offset).orderBy("row_pos").collect()
+    assert [(r["row_pos"], r["id"]) for r in page] == [
+        (offset + 1 + k, i) for k, (_, i) in enumerate(ordered[offset:offset + limit])]
 
 
 def test_feed_progress_resumes(spark, tmp_path):
