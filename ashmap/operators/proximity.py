@@ -25,11 +25,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ashmap.functions.geo import EARTH_RADIUS_KM, gap_hours, haversine_km, match_tier, tier_rank
-from ashmap.functions.timeutil import MICROS_PER_HOUR
+from ashmap.functions.timeutil import MICROS_PER_DAY, MICROS_PER_HOUR
 
 _LAT_DEG_PER_KM = 1.0 / 111.0  # slightly wider than 1 / 111.195, so bands never lose a pair
 _MIN_KM = 1e-3
@@ -155,8 +155,7 @@ def detection_point_counts(detections: DataFrame) -> DataFrame:
     """(t, lat, lon, n): detections collapsed to distinct points with their multiplicity."""
     return (detections.groupBy(F.col("datetime_utc").alias("t"), F.col("latitude").alias("lat"),
                                F.col("longitude").alias("lon"))
-            .agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("t").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()))
+            .agg(F.count(F.lit(1)).alias("n")))
 
 
 def incident_points(incidents: DataFrame) -> DataFrame:
@@ -317,23 +316,31 @@ def threshold_sweep(detections: DataFrame, incidents: DataFrame,
         F.try_divide(F.col("s.matched") * 100.0, F.col("detections")).alias("match_pct"))
 
 
-def time_band_counts(detections: DataFrame, incidents: DataFrame, max_hours: float = 6.0,
-                     max_km: float = 5.0) -> DataFrame:
-    """Per detection: incidents within ``max_hours`` anywhere, and those also within ``max_km``.
+def _band_counts(times: DataFrame, incidents: DataFrame, h_us: int) -> DataFrame:
+    """Incidents at most ``h_us`` microseconds from each distinct time ``t``.
 
-    Incidents are collapsed to (time, count) before the band join, and detections to distinct
-    times, so the join's size is bounded by distinct timestamps rather than row counts.
+    That is the number up to the band's end less the number before its start. Both come from running
+    counts over each day and a running sum of the days before, so no time meets another.
     """
-    h_us = int(round(max_hours * MICROS_PER_HOUR))
-    width = max(h_us, _MIN_MICROS)
-    inc_t = (incidents.groupBy(F.col("datetime").alias("r_t")).agg(F.count(F.lit(1)).alias("r_n"))
-             .withColumn("_tb", F.explode(F.sequence(
-                 F.floor((F.unix_micros("r_t") - h_us) / F.lit(width)).cast("long"),
-                 F.floor((F.unix_micros("r_t") + h_us) / F.lit(width)).cast("long")))))
-    det_t = (detections.select(F.col("datetime_utc").alias("t")).where(F.col("t").isNotNull()).distinct()
-             .withColumn("_tb", F.floor(F.unix_micros("t") / F.lit(width)).cast("long")))
-    band = (det_t.join(inc_t.hint("merge"), "_tb").where(F.abs(F.unix_micros("t") - F.unix_micros("r_t")) <= h_us)
-            .groupBy("t").agg(F.sum("r_n").alias("band_incidents")))
+    u = F.unix_micros("t")
+    marks = times.select("t", F.explode(F.array(
+        F.struct((u + h_us).alias("u"), F.lit(1).alias("sign")),
+        F.struct((u - h_us - 1).alias("u"), F.lit(-1).alias("sign")))).alias("m")).select("t", "m.*", F.lit(0).alias("n"))
+    reports = incidents.groupBy(F.unix_micros("datetime").alias("u")).agg(F.count("*").alias("n")).select(
+        F.lit(None).cast("timestamp").alias("t"), "u", F.lit(0).alias("sign"), "n")
+    line = marks.unionByName(reports).withColumn("day", F.floor(F.col("u") / MICROS_PER_DAY))
+    days = line.groupBy("day").agg(F.sum("n").alias("of_day")).select(
+        "day", (F.sum("of_day").over(Window.orderBy("day")) - F.col("of_day")).alias("before"))
+    until = F.sum("n").over(Window.partitionBy("day").orderBy("u"))  # a range: equal times count together
+    return line.withColumn("until", until).where("sign != 0").join(days, "day").groupBy("t").agg(
+        F.sum(F.col("sign") * (F.col("until") + F.col("before"))).alias("band_incidents"))
+
+
+def time_band_counts(detections: DataFrame, incidents: DataFrame, max_hours: float = 6.0,
+                     max_km: float = 5.0) -> DataFrame:
+    """Per detection: incidents within ``max_hours`` anywhere, and those also within ``max_km``."""
+    times = detections.select(F.col("datetime_utc").alias("t")).where(F.col("t").isNotNull()).distinct()
+    band = _band_counts(times, incidents, int(round(max_hours * MICROS_PER_HOUR)))
     near = (near_pairs(detection_points(detections), incident_points(incidents), max_km, max_hours)
             .groupBy("t", "lat", "lon").agg(F.sum("r_n").alias("near_incidents")))
     out = detections.select(F.col("id").alias("fire_id"), "datetime_utc", "latitude", "longitude")

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ashmap.functions.ranking import positions
 from ashmap.functions.timeutil import MICROS_PER_HOUR, parse_date_or_datetime, utc_epoch_day
 
 # Replay speeds: key -> window width in data hours. Unknown keys replay at 'slow'.
@@ -22,6 +23,8 @@ DEFAULT_SPEED = "slow"
 # Marker fade by window width: (max width hours, fade seconds); wider windows fade in 0.25 s.
 FADE_BY_WIDTH = ((24, 2.0), (72, 1.0), (168, 0.5))
 WIDEST_FADE = 0.25
+# Most detections in one part of a window's message, by speed.
+PART_SIZES = (("slowest", 10), ("slow", 15), ("normal", 45), ("fast", 105), ("fastest", 210))
 
 
 def _speed_map():
@@ -113,6 +116,43 @@ def batch_payloads(detections: DataFrame, runs: DataFrame) -> DataFrame:
         F.transform("_rows", lambda r: r["id"]).alias("fire_ids")))
 
 
+def payload_parts(detections: DataFrame, runs: DataFrame, cols=("latitude", "longitude", "brightness", "frp")) -> DataFrame:
+    """Each window's detections in (time, id) order, cut into parts of the speed's batch size.
+
+    ``fires`` holds a part's detections with their time, id and ``cols``. Detections are numbered
+    from counts per time and block of ids, so neither a window nor an instant has to fit in one task.
+    """
+    windows = run_windows(runs)
+    counts = (assign_to_windows(detections, windows).groupBy("run_id", "window_index")
+              .agg(F.count("*").alias("window_fires")))
+    earlier = lambda window: F.coalesce(F.sum("window_fires").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    batch = F.create_map(*[F.lit(x) for pair in PART_SIZES for x in pair])[F.col("speed")]
+    counts = counts.join(windows, ["run_id", "window_index"]).select(
+        "run_id", "window_index", "window_end", "speed", fade_duration(F.col("width_hours")).alias("fade_duration"),
+        "window_fires", batch.alias("batch"), earlier(Window.orderBy("run_id", "window_index")).alias("before"),
+        earlier(Window.partitionBy("run_id").orderBy("window_index")).alias("before_in_run"))
+    rows = assign_to_windows(detections, windows, ("id", "datetime_utc", *cols))
+    numbered = positions(rows, ["run_id", "window_index", "datetime_utc"], ["id"], block_by="id")
+    parts = (numbered.select("run_id", "window_index", "pos", F.struct("datetime_utc", "id", *cols).alias("fire"))
+             .join(counts.select("run_id", "window_index", "before", "batch"), ["run_id", "window_index"])
+             .groupBy("run_id", "window_index", F.ceil((F.col("pos") - F.col("before")) / F.col("batch")).cast("int").alias("part_no"))
+             .agg(F.array_sort(F.collect_list("fire")).alias("fires")))
+    return parts.join(counts, ["run_id", "window_index"]).select(
+        "run_id", "window_index", "part_no", F.ceil(F.col("window_fires") / F.col("batch")).cast("int").alias("part_count"),
+        "window_end", "speed", "fade_duration", F.size("fires").cast("long").alias("part_fires"), "window_fires",
+        (F.col("before_in_run") + F.least(F.col("part_no") * F.col("batch"), F.col("window_fires"))).alias("total_fires"), "fires")
+
+
+def replay_payload_parts(detections: DataFrame, runs: DataFrame) -> DataFrame:
+    """The parts of every window's message, with the ids of their detections."""
+    return payload_parts(detections, runs, ()).withColumn("fire_ids", F.col("fires.id")).drop("fires")
+
+
+def write_payload_parts(detections: DataFrame, runs: DataFrame, path: str) -> None:
+    """Write each part as one JSON message that holds its full detection records."""
+    payload_parts(detections, runs).write.mode("error").json(path)
+
+
 def range_count(detections: DataFrame, runs: DataFrame) -> DataFrame:
     """Rows each valid run will replay (the sum of its window counts)."""
     return (window_counts(detections, run_windows(runs)).groupBy("run_id")

@@ -20,6 +20,11 @@ def batch_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return replay.batch_payloads(*_inputs(spark, folder))
 
 
+def replay_payload_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages of all windows in parts of bounded size."""
+    return replay.replay_payload_parts(*_inputs(spark, folder))
+
+
 def range_count(spark: SparkSession, folder: str) -> DataFrame:
     return replay.range_count(*_inputs(spark, folder))
 
@@ -94,6 +99,24 @@ FROM win JOIN fire_events f ON f.datetime_utc > win.window_start AND f.datetime_
 GROUP BY 1, 2
 """
 
+REPLAY_PAYLOAD_PARTS_SQL = _RUNS + """
+, numbered AS (
+  SELECT win.*, f.id, f.datetime_utc,
+         CASE win.speed WHEN 'slowest' THEN 10 WHEN 'normal' THEN 45 WHEN 'fast' THEN 105 WHEN 'fastest' THEN 210 ELSE 15 END AS batch,
+         row_number() OVER (PARTITION BY win.run_id, win.window_index ORDER BY f.datetime_utc, f.id) AS k,
+         row_number() OVER (PARTITION BY win.run_id ORDER BY win.window_index, f.datetime_utc, f.id) AS of_run,
+         count(*) OVER (PARTITION BY win.run_id, win.window_index) AS window_fires
+  FROM win JOIN fire_events f ON f.datetime_utc > win.window_start AND f.datetime_utc <= win.window_end
+)
+SELECT run_id, window_index, ((k - 1) // batch + 1)::INT AS part_no,
+       any_value((window_fires + batch - 1) // batch)::INT AS part_count, any_value(window_end) AS window_end,
+       any_value(speed) AS speed,
+       any_value(CASE WHEN w <= 24 THEN 2.0 WHEN w <= 72 THEN 1.0 WHEN w <= 168 THEN 0.5 ELSE 0.25 END) AS fade_duration,
+       count(*) AS part_fires, any_value(window_fires) AS window_fires, max(of_run) AS total_fires,
+       list(id ORDER BY datetime_utc, id) AS fire_ids
+FROM numbered GROUP BY 1, 2, 3
+"""
+
 GAP_CUTOFF_SQL = _RUNS + """
 , trig AS (
   SELECT wc.run_id, wc.window_index, wc.window_start FROM wc
