@@ -27,6 +27,8 @@ from ashmap.llm.text_arrays import LOWER, WORD_BYTE, chunks
 #: documents of a language they are taken from.
 REFERENCE_BYTES, ALL_BYTES = 24_000, 1_200_000
 REFERENCE_TEXTS = 400
+#: Most characters that one document adds to a reference, so that no long text fills it alone.
+REFERENCE_CHARS = 1_200
 BLOCK = 256
 UNKNOWN = "und"
 SPACE = 32
@@ -128,7 +130,7 @@ def fit(labelled: DataFrame) -> LanguageModel | None:
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, REFERENCE_TEXTS / n))])
     place = F.xxhash64("text")
     some = (rows.where(F.shiftrightunsigned(place, 11) / float(1 << 53) < share[F.col("lang")])
-            .select("lang", place.alias("place"), F.substring("text", 1, REFERENCE_BYTES // 20).alias("text"))
+            .select("lang", place.alias("place"), F.substring("text", 1, REFERENCE_CHARS).alias("text"))
             .distinct().orderBy("place", "lang").limit(2 * REFERENCE_TEXTS * len(counts)).collect())
     references, size = {}, min(REFERENCE_BYTES, ALL_BYTES // len(counts))
     for lang in sorted(counts, key=lambda x: (-counts[x], x)):

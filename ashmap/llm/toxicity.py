@@ -45,8 +45,8 @@ def text_features(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.n
         yield first, end, np.concatenate([words, pairs, skips]), np.concatenate([text, text[:-1][near], text[:-2][far]])
 
 
-def fit_weights(features: list[np.ndarray], labels: np.ndarray, prior: float, epochs: int = 3, alpha: float = 1.0,
-                beta: float = 1.0, l1: float = 4.0, l2: float = 0.5, least: int = 3) -> ToxicityModel:
+def fit_weights(features: list[np.ndarray], labels: np.ndarray, prior: float, epochs: int = 3, alpha: float = 10.0,
+                beta: float = 1.0, l1: float = 6.0, l2: float = 0.5, least: int = 3) -> ToxicityModel:
     """FTRL-proximal over texts given as sets of feature hashes.
 
     Features of fewer than ``least`` texts are left out. ``prior`` is the share of toxic texts
