@@ -5,8 +5,8 @@ SVM is trained distributed with ``LinearSVC``:
 
 * rbf: random Fourier features ``sqrt(2/D) cos(W x + b)``, W ~ N(0, 2 gamma), b ~ U[0, 2 pi)
   (Rahimi and Recht, 2007);
-* poly: all monomials of degree 1 to 3 of ``sqrt(gamma) x`` (like ``PolynomialExpansion``, it also adds the
-  lower-order terms);
+* poly: all monomials of degree 3 of ``sqrt(gamma) x``, each times the root of its multinomial coefficient,
+  so that products of mapped rows equal ``(gamma x . y)^3`` exactly;
 * sigmoid: ``tanh(gamma x . l_k)`` against landmark rows ``l_k`` drawn from the training data.
 
 ``regParam = 1 / (C * n)`` matches the C-SVM objective. Margins become probabilities by a
@@ -86,16 +86,6 @@ class KernelMap:
     matrix: list[list[float]] = field(default_factory=list)  # rbf: W; sigmoid: landmarks
     offset: list[float] = field(default_factory=list)        # rbf: b
 
-    @property
-    def out_dim(self) -> int:
-        if self.kernel == "poly":
-            n = len(FEATURES)
-            return sum(1 for d in (1, 2, 3) for _ in itertools.combinations_with_replacement(range(n), d))
-        return len(self.matrix)
-
-    def transform_np(self, x: np.ndarray) -> np.ndarray:
-        return feature_map_fn(self.kernel, self.gamma, self.matrix, self.offset)(x)
-
 
 def feature_map_fn(kernel: str, gamma: float, matrix, offset):
     """A plain numpy function x -> phi(x) for a kernel map.
@@ -123,11 +113,10 @@ def feature_map_fn(kernel: str, gamma: float, matrix, offset):
         root = math.sqrt(float(gamma))
 
         def poly(x):
-            xs = x * root
-            n = xs.shape[1]
-            cols = [np.prod(xs[:, list(idx)], axis=1)
-                    for d in (1, 2, 3) for idx in itertools.combinations_with_replacement(range(n), d)]
-            return np.stack(cols, axis=1)
+            terms = np.array(list(itertools.combinations_with_replacement(range(x.shape[1]), 3)))
+            distinct = 1 + (np.diff(terms, axis=1) != 0).sum(axis=1)
+            orders = np.array([0, 1, 3, 6])[distinct]  # ways to arrange a term's three factors
+            return np.prod((x * root)[:, terms], axis=2) * np.sqrt(orders)
         return poly
     raise ValueError(f"unknown kernel {kernel!r}")
 

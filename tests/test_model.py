@@ -58,3 +58,12 @@ def test_request_parsing(spark):
     assert f[(2, 0)].hour_of_day == 12 and f[(2, 0)].month == 6 and f[(2, 0)].lat_grid == -48.3
     assert f[(4, 0)].hour_of_day == 11
     assert {r.request_id for r in requests.request_rejects(df).collect()} == {2, 3}
+
+
+def test_cubic_map_is_the_kernel():
+    import numpy as np
+    from ashmap.model.classifier import feature_map_fn
+
+    x = np.random.default_rng(1).normal(size=(6, 14))
+    mapped = feature_map_fn("poly", 0.3, [], [])(x)
+    assert np.allclose(mapped @ mapped.T, (0.3 * x @ x.T) ** 3, atol=1e-9)
