@@ -14,8 +14,8 @@ TOKENIZER, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 URL_RULES = [url_reputation.Rule("allow", "com"), url_reputation.Rule("block", "example.com", "/en/"),
              url_reputation.Rule("allow", "www.example.com", "/en/"), url_reputation.Rule("block", "net", "/es/"),
              url_reputation.Rule("block", "net", "/fr/")]
-#: Code points of a text's first line that a page has as its title.
-TITLE = 60
+#: A page's own text: what its article holds below the heading.
+ARTICLE = r"(?s)<article[^>]*>\s*(?:<h1[^>]*>.*?</h1>)?(.*?)(?:</article>|\z)"
 ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#x27;": "'", "&#39;": "'", "&amp;": "&"}
 
 
@@ -78,22 +78,28 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.encode(read_table(spark, folder, "documents"), model, check=True)
 
 
+def text_key(text: Column) -> Column:
+    """Equal for texts that differ in white space only; null if there is nothing else."""
+    return F.md5(F.nullif(F.regexp_replace(text, r"\s+", ""), F.lit("")))
+
+
 def page_outcomes(pages: DataFrame, documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """host, bad (0/1) and number of the pages that show a labelled document.
+    """host, bad (0 to 1) and number of the pages that show a labelled document.
 
-    A page's title is the beginning of its document's first line. A document is bad if labelled
-    toxic or of low quality. Titles whose documents have different outcomes tell nothing.
+    A page shows the document whose whole text its article holds. A document is bad if labelled
+    toxic or of low quality; copies of one text with different labels count by their mean.
     """
-    title = F.regexp_extract("html", r"(?s)<title>(.*?)</title>", 1)
+    shown = F.regexp_replace(F.regexp_extract("html", ARTICLE, 1), "<[^>]*>", "")
     for entity, sign in ENTITIES.items():
-        title = F.replace(title, F.lit(entity), F.lit(sign))
+        shown = F.replace(shown, F.lit(entity), F.lit(sign))
     bad = F.when((F.col("toxic") == 1) | (F.col("quality") == 0), 1).when((F.col("toxic") == 0) | (F.col("quality") == 1), 0)
-    known = (documents.select("doc_id", F.left(F.substring_index("text", "\n", 1), F.lit(TITLE)).alias("title"))
+    known = (documents.select("doc_id", text_key(F.col("text")).alias("shown"))
              .join(labels.select("doc_id", bad.alias("bad")).where("bad is not null"), "doc_id")
-             .groupBy("title").agg(F.min("bad").alias("bad"), F.max("bad").alias("most")).where("bad = most and title != ''"))
-    # Pages are counted before the join: a title that very many share is one row per host there.
-    shown = pages.groupBy(title.alias("title"), url_reputation.url_parts(F.col("url"))["host"].alias("host")).agg(F.count("*").alias("pages"))
-    return shown.join(known, "title").select("host", "bad", "pages")
+             .where("shown is not null").groupBy("shown").agg(F.avg("bad").alias("bad")))
+    # Pages are counted before the join: a text that very many share is one row per host there.
+    counted = (pages.select(text_key(shown).alias("shown"), url_reputation.url_parts(F.col("url"))["host"].alias("host"))
+               .where("shown is not null").groupBy("shown", "host").agg(F.count("*").alias("pages")))
+    return counted.join(known, "shown").select("host", "bad", "pages")
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

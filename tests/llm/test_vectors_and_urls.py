@@ -8,7 +8,7 @@ from urllib.parse import urlsplit
 import numpy as np
 from pyspark.sql import functions as F
 
-from ashmap.llm import nearest, url_reputation
+from ashmap.llm import jobs, nearest, url_reputation
 from ashmap.functions.components import connected_components
 from ashmap.llm.url_reputation import Rule
 
@@ -78,3 +78,20 @@ def test_rules_and_reputation(spark):
     assert [found[i]["verdict"] for i in (7, 8, 10, 11, 12, 13)] == ["allow", "allow", "block", "block", "allow", "allow"]
     bare = url_reputation.judge(pages, [], spark.createDataFrame([], "host string, bad int, pages long"))
     assert {r["verdict"] for r in bare.collect()} == {"allow"}
+
+
+def test_pages_have_the_outcome_of_their_whole_text(spark):
+    # Pages and labels are made up for the test; all documents begin with the same long line.
+    line = "One heading that every document has, longer than any title & its sixty characters"
+    texts = [f"{line}\nbody {k} <{k}>\n\nend" for k in range(4)] + [f"{line}\nbody 0 <0>\nend", " \n", None]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(0, None, 1), (1, 1, None), (2, 0, 1), (4, 0, 0), (5, 1, 0), (6, 1, 0)], "doc_id long, toxic int, quality int")
+
+    def page(text, end="</article><footer>f</footer>"):
+        body = "".join(f"<p>{x}</p>" for x in text.replace("&", "&amp;").replace("<", "&lt;").replace(">", "&gt;").split("\n"))
+        return f"<title>{line[:60]}</title><p>ad</p><article><h1>{line[:60]}</h1>{body}{end}"
+
+    html = [page(texts[0]), page(texts[1]), page(texts[1], ""), page(texts[2]), page(texts[3]), page(""), "no article", None]
+    pages = spark.createDataFrame([(f"http://h{k}.org/", x) for k, x in enumerate(html)], "url string, html string")
+    found = {r["host"]: (r["bad"], r["pages"]) for r in jobs.page_outcomes(pages, documents, labels).collect()}
+    assert found == {"h0.org": (0.5, 1), "h1.org": (1, 1), "h2.org": (1, 1), "h3.org": (0, 1)}
