@@ -15,8 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Suffixes of two labels under which domains are registered.
-LONG_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "co.jp", "co.nz", "com.br", "co.in")
+#: Suffixes of two labels under which domains are registered: these words before any country code, and some that countries have besides.
+SHARED_SUFFIX = r"^(co|com|org|net|ac|edu|gov|or|ne|go)\.[a-z]{2}$"
+LONG_SUFFIXES = ("me.uk", "ltd.uk", "plc.uk", "sch.uk", "nhs.uk", "police.uk", "id.au", "asn.au", "ad.jp", "ed.jp", "gr.jp", "lg.jp",
+                 "govt.nz", "school.nz", "gen.nz", "gob.mx", "gob.ar", "gob.es", "nom.es", "gouv.fr", "asso.fr", "gv.at", "re.kr", "pe.kr",
+                 "firm.in", "gen.in", "ind.in", "nic.in", "res.in", "web.id", "sch.id", "in.ua", "in.th", "web.tr", "k12.tr", "idv.tw")
 #: Share of bad pages that a host's lower bound must pass to be blocked, and that bound's distance
 #: from the mean in standard deviations (one-sided 95 %).
 LIMIT, DEVIATIONS = 0.5, 1.645
@@ -55,7 +58,7 @@ def matching_rule(rules: list[Rule], host: Column, path: Column) -> Column:
 def site_levels(host: Column) -> dict[str, Column]:
     """Registered domain and suffix of a host."""
     two = F.substring_index(host, ".", -2)
-    long = two.isin(*LONG_SUFFIXES)
+    long = two.rlike(SHARED_SUFFIX) | two.isin(*LONG_SUFFIXES)
     return {"domain": F.when(long, F.substring_index(host, ".", -3)).otherwise(two),
             "suffix": F.when(long, two).otherwise(F.substring_index(host, ".", -1))}
 

@@ -95,3 +95,11 @@ def test_pages_have_the_outcome_of_their_whole_text(spark):
     pages = spark.createDataFrame([(f"http://h{k}.org/", x) for k, x in enumerate(html)], "url string, html string")
     found = {r["host"]: (r["bad"], r["pages"]) for r in jobs.page_outcomes(pages, documents, labels).collect()}
     assert found == {"h0.org": (0.5, 1), "h1.org": (1, 1), "h2.org": (1, 1), "h3.org": (0, 1)}
+
+
+def test_sites_under_a_country_suffix_have_their_own_reputation(spark):
+    suffixes = ["com.cn", "co.kr", "com.mx", "gov.uk", "gob.mx", "co.uk"]
+    hosts = spark.createDataFrame([(f"a.site.{s}",) for s in [*suffixes, "de", "com"]], "host string")
+    found = {r["host"]: (r["domain"], r["suffix"]) for r in hosts.select("host", *[
+        c.alias(k) for k, c in url_reputation.site_levels(F.col("host")).items()]).collect()}
+    assert found == {f"a.site.{s}": (f"site.{s}", s) for s in [*suffixes, "de", "com"]}
