@@ -22,6 +22,8 @@ from ashmap.llm.text_arrays import chunks, keep_rows, mixed, span_hashes, spans,
 #: About how many texts the scorer is fitted on, chosen by a hash of their content.
 FIT_TEXTS = 8_000
 BUCKETS = 1024
+#: Consecutive words whose variety is measured; that of a whole text would fall with its length.
+WINDOW = 100
 POOR, FINE, ABSTAIN = 2, 1, 0
 
 #: Class of each byte: letters and digits share one each, white space one, any other mark is its own.
@@ -68,9 +70,8 @@ def profiles(column: pa.Array) -> Iterator[tuple[int, int, Profile]]:
         owner = np.repeat(np.arange(n), count)
         same = (words[1:] == words[:-1]) & (owner[1:] == owner[:-1])
         repeats = np.bincount(owner[1:][same], minlength=n) / np.maximum(count - 1, 1)
-        distinct = _distinct(owner, words, n)
         capitals, small = total(form == 65), total(form == 97)
-        variety = np.where(count, distinct / np.maximum(count, 1), 1.0)
+        variety = _variety(owner, words, cuts)
 
         change = np.ones(len(form), dtype=bool)
         change[1:] = form[1:] != form[:-1]
@@ -88,14 +89,22 @@ def profiles(column: pa.Array) -> Iterator[tuple[int, int, Profile]]:
             np.concatenate([share[text], repeats, 1 - variety]))
 
 
-def _distinct(owner: np.ndarray, words: np.ndarray, n: int) -> np.ndarray:
-    """Distinct words of each text."""
+def _variety(owner: np.ndarray, words: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Mean share of distinct words over all windows of WINDOW consecutive words of each text (1 without words).
+
+    A shorter text is one window. Each word counts in the windows where it stands first among its equals.
+    """
     key = words ^ mixed(owner.astype(np.uint64) + np.uint64(1))
-    order = np.argsort(key)
-    key = key[order]
-    new = np.ones(len(key), dtype=bool)
-    new[1:] = key[1:] != key[:-1]
-    return np.bincount(owner[order][new], minlength=n)
+    order = np.argsort(key, kind="stable")
+    again = key[order[1:]] == key[order[:-1]]
+    after = cuts[:-1][owner]  # the first window that doesn't hold an equal word before this one
+    after[order[1:][again]] = order[:-1][again] + 1
+    count = np.diff(cuts)
+    size = np.minimum(count, WINDOW)
+    at = np.arange(len(words))
+    windows = np.minimum(at, (cuts[1:] - size)[owner]) - np.maximum(after, at - size[owner] + 1) + 1
+    first = np.bincount(owner, np.maximum(windows, 0), len(count))
+    return np.where(count, first / np.maximum(size * (count - size + 1), 1), 1.0)
 
 
 def votes(profile: Profile) -> np.ndarray:

@@ -223,6 +223,20 @@ def test_quality_of_texts_unseen_in_fitting(spark):
     assert quality.score(table(spark, ["a"]), quality.fit(table(spark, ["a"]).where("false"))).count() == 1
 
 
+def test_long_clean_text_is_as_varied_as_its_windows():
+    r = random.Random(5)
+    texts = [" ".join(r.choices([f"w{k}" for k in range(900)], k=n)) for n in (0, 1, 40, 100, 101, 350)]
+    texts.append(" ".join(r.choices([f"w{k}" for k in range(3000)], k=60_000)))
+    found = [p for _, _, p in quality.profiles(pa.array(texts))]
+    variety = np.concatenate([p.variety for p in found])
+    for text, value in zip(texts, variety):
+        words = text.split()
+        windows = [words[k:k + quality.WINDOW] for k in range(max(1, len(words) - quality.WINDOW + 1))]
+        assert math.isclose(value, np.mean([len(set(w)) / len(w) for w in windows]) if words else 1)
+    sameness = 3 ** [name for name, *_ in quality.LABELLERS].index("sameness")
+    assert quality.votes(found[-1])[-1] // sameness % 3 == quality.FINE
+
+
 def test_toxic_texts_unseen_in_fitting(spark):
     texts, toxic = [], []
     for i in range(700):
