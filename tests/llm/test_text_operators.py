@@ -180,6 +180,31 @@ def test_seed_is_followed_by_its_nearest_document():
     assert first[:2] == [0, 30]
 
 
+def test_copies_and_seeds_with_ids_of_their_own_find_their_like():
+    r = np.random.default_rng(2)
+    own = lambda k, n: np.arange(n) + 1000 * (k + 1)
+    copied = own(99, 60)
+    documents = [(copied if k % 2 == 0 else r.permutation(own(k, 60))).astype(np.uint32) for k in range(40)]
+    first = [d for d, _, _, s, o in sorted(packing.pack_shard(documents, 256), key=lambda p: p[3:]) if s == 0]
+    assert all(d % 2 == 0 for d in first)
+    documents = [np.concatenate([own(k, 90), np.arange(10) + k % 30]).astype(np.uint32) for k in range(0, 600, 10)]
+    documents[1:] = [d if k % 3 == 2 else own(k + 700, 100).astype(np.uint32) for k, d in enumerate(documents[1:])]
+    first = [d for d, _, _, s, o in sorted(packing.pack_shard(documents, 256), key=lambda p: p[3:]) if s == 0]
+    assert first[:2] == [0, 3]
+
+
+def test_related_documents_of_different_partitions_share_sequences(spark):
+    texts = [invented("en", 150, i) for i in range(30)]
+    parts = [spark.createDataFrame([(100 * k + i, f"{text} {k}") for i, text in enumerate(texts)], "doc_id long, text string").coalesce(1)
+             for k in range(2)]
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        found = packing.pack(parts[0].union(parts[1]), file.read()).collect()
+    held = {}
+    for row in found:
+        held.setdefault(row["doc_id"], set()).add(row["sequence_id"])
+    assert sum(bool(held[i] & held[100 + i]) for i in range(30)) >= 15
+
+
 def test_piece_ids_equal_the_library(spark):
     import sentencepiece
 
