@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ashmap.llm.text_arrays import LOWER, WORD_BYTE, chunks
 
 #: Most bytes of reference text per language and for all languages, and about how many
-#: documents of a language they are taken from.
+#: distinct texts of a language they are taken from.
 REFERENCE_BYTES, ALL_BYTES = 24_000, 1_200_000
 REFERENCE_TEXTS = 400
 #: Most characters that one document adds to a reference, so that no long text fills it alone.
@@ -123,12 +123,14 @@ def fit(labelled: DataFrame) -> LanguageModel | None:
     labelled text there is no model.
     """
     rows = labelled.where("lang is not null and text is not null").select("text", F.col("lang").cast("string"))
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    place = F.xxhash64("text")
+    found = rows.groupBy("lang").agg(F.count("*").alias("rows"), F.approx_count_distinct(place).alias("texts")).collect()
+    counts = {r["lang"]: r["rows"] for r in found}
     if not counts:
         return None
-    # About REFERENCE_TEXTS texts per language pass the hash, so what is collected has a bound.
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, REFERENCE_TEXTS / n))])
-    place = F.xxhash64("text")
+    # About REFERENCE_TEXTS texts per language pass the hash, so what is collected has a bound. Copies
+    # pass or fail together, so the share follows from the distinct texts.
+    share = F.create_map(*[F.lit(x) for r in found for x in (r["lang"], min(1.0, REFERENCE_TEXTS / max(1, r["texts"])))])
     some = (rows.where(F.shiftrightunsigned(place, 11) / float(1 << 53) < share[F.col("lang")])
             .select("lang", place.alias("place"), F.substring("text", 1, REFERENCE_CHARS).alias("text"))
             .distinct().orderBy("place", "lang").limit(2 * REFERENCE_TEXTS * len(counts)).collect())

@@ -167,7 +167,8 @@ def fit(documents: DataFrame) -> np.ndarray:
     rows = texts.mapInArrow(count, "pattern long, texts long").groupBy("pattern").agg(F.sum("texts").alias("texts")).collect()
     counts = {r["pattern"]: r["texts"] for r in rows}  # at most 3^5 rows
     poor = estimate(counts)
-    share = min(1.0, FIT_TEXTS / max(1, sum(counts.values())))
+    # Copies pass or fail the hash together, so the share follows from the distinct texts.
+    share = min(1.0, FIT_TEXTS / max(1, texts.agg(F.approx_count_distinct(F.xxhash64("text"))).first()[0]))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features, targets = [np.zeros((0, BUCKETS), dtype=np.float32)], [np.zeros(0)]

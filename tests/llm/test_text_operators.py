@@ -79,6 +79,13 @@ def test_language_of_held_out_texts(spark):
     assert [r["lang_pred"] for r in untaught.collect()] == ["und"]
 
 
+def test_language_with_few_texts_in_many_copies_has_a_reference(spark):
+    copied, other = [invented("de", 30, i) for i in range(3)], [invented("en", 30, i) for i in range(30)]
+    rows_of = table(spark, copied + other, lang=["de"] * 3 + ["en"] * 30)
+    many = rows_of.withColumn("copy", F.explode(F.expr("sequence(1, if(lang = 'de', 400000, 1))"))).drop("copy")
+    assert language_id.fit(many).languages == ["de", "en"]
+
+
 def test_license_places_equal_a_plain_search(spark):
     r, words = random.Random(3), "gnu general public license apache cc by mit version 3 the".split()
     texts = ODD + [r.choice([" ", "-", ", "]).join(r.choices(words, k=r.randint(0, 60))) for _ in range(200)]
