@@ -39,21 +39,33 @@ PHRASES = (
     Template("cc-by", "cc by", "cc by", 1.0),
     Template("mit", "mit license", "mit license", 1.0),
 )
-#: Longer notices, as their licences word them, that also name the version or variant.
+#: Titles, standard headers and short names by which texts name a licence with its version or variant.
+NAMES = {
+    **{f"gpl-{v}.0": (
+        *(f"gnu general public license {x}" for x in (f"version {v}", f"v{v}", f"v {v}", v, f"gpl version {v}", f"gpl v{v}")),
+        *(f"gnu general public license as published by the free software foundation {x}version {v}" for x in ("", "either ")),
+        f"version {v} of the gnu general public license", f"gpl version {v}", f"gpl v{v}", f"gpl {v}", f"gplv{v}", f"gpl{v}")
+       for v in "23"},
+    "lgpl": ("gnu lesser general public license", "gnu library general public license", "lgpl", "lgplv2", "lgplv3"),
+    "agpl": ("gnu affero general public license", "agpl", "agplv3"),
+    "apache-2.0": ("apache license version 2 0", "apache license v2 0", "apache license v 2 0", "apache license 2 0",
+                   "apache software license version 2 0", "apache version 2 0", "apache v2 0", "apache 2 0"),
+    **{f"cc-{short.replace(' ', '-')}-4.0": (
+        f"cc {short} 4 0", f"creativecommons org licenses {short} 4 0",
+        *(f"creative commons {name} {x}4 0" for name in names for x in ("", "international ", "license ")))
+       for short, names in {"by": ("attribution",), "by sa": ("attribution sharealike", "attribution share alike"),
+                            "by nc": ("attribution noncommercial", "attribution non commercial")}.items()},
+    "bsd": ("bsd license", "bsd 2 clause", "bsd 3 clause", "2 clause bsd", "3 clause bsd"),
+    "mpl-2.0": ("mozilla public license version 2 0", "mozilla public license v 2 0", "mozilla public license v2 0",
+                "mozilla public license 2 0", "mpl version 2 0", "mpl v2 0", "mpl 2 0"),
+}
+#: What also names the version or variant: each name in full, or most of a longer notice.
 NOTICES = (
-    Template("gpl-2.0", "licensed under the gnu general public license version 2", "public license version 2"),
-    Template("gpl-3.0", "licensed under the gnu general public license version 3", "public license version 3"),
-    Template("lgpl", "gnu lesser general public license", "lesser general public license"),
-    Template("agpl", "gnu affero general public license", "affero general public license"),
-    Template("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2 0"),
-    Template("cc-by-4.0", "licensed under cc by 4 0", "cc by 4 0"),
-    Template("cc-by-sa-4.0", "licensed under cc by sa 4 0", "cc by sa 4 0"),
-    Template("cc-by-nc-4.0", "licensed under cc by nc 4 0", "cc by nc 4 0"),
+    *(Template(label, name, name, 1.0) for label, names in NAMES.items() for name in names),
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software",
              "permission is hereby granted free of charge"),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
              "redistribution and use in source and binary forms"),
-    Template("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
 )
 #: Rare words each template is posted under.
 POSTINGS = 2

@@ -86,6 +86,17 @@ def test_language_with_few_texts_in_many_copies_has_a_reference(spark):
     assert language_id.fit(many).languages == ["de", "en"]
 
 
+def test_license_versions_in_titles_headers_and_short_names(spark):
+    named = {"GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007": "gpl-3.0", "Apache License, Version 2.0": "apache-2.0",
+             "CC BY-SA 4.0": "cc-by-sa-4.0", "SPDX-License-Identifier: GPL-2.0-only": "gpl-2.0", "GPLv3+": "gpl-3.0",
+             "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3": "gpl-3.0",
+             "Creative Commons Attribution 4.0": "cc-by-4.0", "Mozilla Public License, v. 2.0": "mpl-2.0", "BSD-3-Clause": "bsd"}
+    found = rows(licenses.scan(table(spark, [*named, "Mozilla Public License 1.1"])))
+    for i, label in enumerate(named.values()):
+        assert [x for x in found[i]["labels"].split(",") if x not in ("gpl", "apache", "cc-by")] == [label]
+    assert found[len(named)]["labels"] == ""
+
+
 def test_license_places_equal_a_plain_search(spark):
     r, words = random.Random(3), "gnu general public license apache cc by mit version 3 the".split()
     texts = ODD + [r.choice([" ", "-", ", "]).join(r.choices(words, k=r.randint(0, 60))) for _ in range(200)]
