@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ashmap.llm import digests, language_id, licenses, nearest, packing, pieces, quality, simhash, toxicity, url_reputation
+from ashmap.llm import (digests, language_id, licenses, mixing, nearest, packing, pieces, quality, simhash, toxicity,
+                        url_reputation)
+from ashmap.session import materialize
 from ashmap.tables import read_table
 
 TOKENIZER, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -113,3 +115,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents, labels = (read_table(spark, folder, t) for t in ("documents", "labels"))
     model = toxicity.fit(documents, labels.where(fold(5) != 0))
     return toxicity.score(documents, model).select("doc_id", (fold(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix half as large again takes of every document, its source being repeated at most twice."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    sized = materialize(spark, documents)
+    planned = mixing.plan(sized, mixing.weights_in_turn(sized, (3, 1, 2)), share=1.5, most=2)
+    return planned.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
