@@ -42,15 +42,21 @@ SUMMARY_METRICS = ("Total fire events", "Matched fire events", "High confidence
                    "Medium confidence matches", "Low confidence matches")
 
 
-def refresh_enrichment(detections: DataFrame, incidents: DataFrame, max_km: float = 5.0,
-                       max_hours: float = 12.0, pairs: DataFrame | None = None) -> DataFrame:
-    """Detections plus is_matched and the best match's tier, event type and place name."""
+def match_per_point(detections: DataFrame, incidents: DataFrame, max_km: float = 5.0, max_hours: float = 12.0,
+                    pairs: DataFrame | None = None) -> DataFrame:
+    """Best match of every matched detection point: t, lat, lon, incident_id and its tier, event type and place."""
     best = best_incident_per_point(detections, incidents, max_km, max_hours, rule="tier", pairs=pairs)
-    attrs = best.select("t", "lat", "lon", "incident_id", "match_confidence").join(
+    return best.select("t", "lat", "lon", "incident_id", "match_confidence").join(
         incidents.select(F.col("id").alias("incident_id"), F.col("event_type").alias("matched_event_type"),
                          F.col("place_name").alias("matched_place_name")),
         on="incident_id", how="inner")
-    out = join_points(detections.select(*DETECTION_COLUMNS), attrs, "left")
+
+
+def refresh_enrichment(detections: DataFrame, incidents: DataFrame, max_km: float = 5.0,
+                       max_hours: float = 12.0, pairs: DataFrame | None = None) -> DataFrame:
+    """Detections plus is_matched and the best match's tier, event type and place name."""
+    out = join_points(detections.select(*DETECTION_COLUMNS),
+                      match_per_point(detections, incidents, max_km, max_hours, pairs), "left")
     return out.select(*DETECTION_COLUMNS,
                       F.when(F.col("incident_id").isNotNull(), 1).otherwise(0).cast("int").alias("is_matched"),
                       "match_confidence", "matched_event_type", "matched_place_name")
