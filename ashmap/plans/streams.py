@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ashmap.functions.timeutil import utc
 from ashmap.operators import replay
 from ashmap.session import sub_dir
-from ashmap.streaming import replay_stream
+from ashmap.streaming import late_arrivals as lateness, replay_stream
 from ashmap.tables import DETECTIONS, PLAYBACK_RUNS, read_table, table_path
 
 FEED_START = utc(2023, 6, 1)
@@ -54,6 +54,24 @@ def feed_progress(spark: SparkSession, folder: str) -> DataFrame:
                     "last_event_time"))
 
 
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Detections per daily window that were loaded in time for the live feed, and too late for it."""
+    state = _state_dir(spark, folder, "late_arrivals")
+    return lateness.stream_late_arrivals(spark, _detections(spark, folder), os.path.join(state, "checkpoint"),
+                                         os.path.join(state, "sink"), FEED_START, FEED_WIDTH_HOURS)
+
+
+LATE_ARRIVALS_SQL = """
+WITH loaded AS (
+  SELECT *, max(datetime_utc) OVER (ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest,
+         to_timestamp(epoch(TIMESTAMPTZ '2023-06-01 00:00:00+00')
+           + ceil((epoch(datetime_utc) - epoch(TIMESTAMPTZ '2023-06-01 00:00:00+00')) / 86400.0) * 86400) AS window_end
+  FROM fire_events)
+SELECT window_end, count(*) FILTER (latest IS NULL OR latest <= window_end)::BIGINT AS on_time_count,
+       count(*) FILTER (latest > window_end)::BIGINT AS late_count
+FROM loaded WHERE datetime_utc > TIMESTAMPTZ '2023-06-01 00:00:00+00' GROUP BY 1
+"""
+
 STREAM_REPLAY_SQL = """
 SELECT to_timestamp(epoch(TIMESTAMPTZ '2023-06-01 00:00:00+00')
          + ceil((epoch(datetime_utc) - epoch(TIMESTAMPTZ '2023-06-01 00:00:00+00')) / 86400.0) * 86400) AS window_end,
