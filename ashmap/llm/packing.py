@@ -12,6 +12,7 @@ lengths are powers of two, which need no padding.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,6 +23,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ashmap.session import materialize
 
@@ -34,12 +36,18 @@ K1, B = 1.2, 0.75
 #: How many of a document's rarest shared ids it is sorted by, and the bits that each has in the key.
 SORT_IDS, ID_BITS = 3, 21
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+#: Runs of white space that the quicker encoder can't take.
+LONG_RUN = re.compile(r"\s{100000}")
 
 
 class ByteBpe:
-    """Token ids of a byte-level BPE file in the ``tokenizers`` format: the ids that library gives, sooner."""
+    """Token ids of a byte-level BPE file in the ``tokenizers`` format: the ids that library gives, sooner.
+
+    Texts with very long runs of white space go to that library itself.
+    """
 
     def __init__(self, definition: str):
+        self.definition = definition
         content = json.loads(definition)
         special = {t["content"]: t["id"] for t in content.get("added_tokens", []) if t["special"]}
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes written as themselves; the others follow from 256
@@ -49,6 +57,8 @@ class ByteBpe:
         self.special = tuple(special)
 
     def encode(self, text: str) -> np.ndarray:
+        if LONG_RUN.search(text):
+            return np.array(Tokenizer.from_str(self.definition).encode(text, add_special_tokens=False).ids, dtype="<u4")
         if any(s in text for s in self.special):
             return np.array(self.encoding.encode(text, allowed_special="all"), dtype="<u4")
         return np.array(self.encoding.encode_ordinary(text), dtype="<u4")
