@@ -116,7 +116,8 @@ def fit(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
                                           "weight": np.append(model.weights, model.bias),
                                           "bias": np.arange(len(model.keys) + 1) == len(model.keys)})
 
-    rows = texts.coalesce(1).mapInArrow(train, "key long, weight double, bias boolean").collect()
+    # The documents are read and joined in parallel; only the chosen texts come together.
+    rows = texts.repartition(1).mapInArrow(train, "key long, weight double, bias boolean").collect()
     if not rows:  # none of the labelled documents is there
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), _logit(prior))
     weights = {r["key"]: r["weight"] for r in rows if not r["bias"]}
