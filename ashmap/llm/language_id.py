@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ashmap.llm.text_arrays import LOWER, WORD_BYTE, chunks
@@ -27,8 +27,9 @@ from ashmap.llm.text_arrays import LOWER, WORD_BYTE, chunks
 #: distinct texts of a language they are taken from.
 REFERENCE_BYTES, ALL_BYTES = 24_000, 1_200_000
 REFERENCE_TEXTS = 400
-#: Most characters that one document adds to a reference, so that no long text fills it alone.
-REFERENCE_CHARS = 1_200
+#: A longer text adds so many passages of so many characters, evenly spread from its beginning to its end, so that
+#: none fills a reference alone.
+PASSAGES, PASSAGE_CHARS = 4, 300
 BLOCK = 256
 UNKNOWN = "und"
 SPACE = 32
@@ -117,6 +118,13 @@ def build(references: dict[str, bytes]) -> LanguageModel:
                          width - 1)
 
 
+def passages(text: Column) -> Column:
+    """A whole text, or evenly spread passages of a long one."""
+    length = F.length(text)
+    parts = [text.substr((F.lit(1) + (length - PASSAGE_CHARS) * k / (PASSAGES - 1)).cast("int"), F.lit(PASSAGE_CHARS)) for k in range(PASSAGES)]
+    return F.when(length <= PASSAGES * PASSAGE_CHARS, text).otherwise(F.concat_ws(" ", *parts))
+
+
 def fit(labelled: DataFrame) -> LanguageModel | None:
     """Learn from ``labelled`` (doc_id, text, lang): for each language, distinct texts in order of a
     hash of their content until REFERENCE_BYTES are full. Null labels don't count; without any
@@ -132,7 +140,7 @@ def fit(labelled: DataFrame) -> LanguageModel | None:
     # pass or fail together, so the share follows from the distinct texts.
     share = F.create_map(*[F.lit(x) for r in found for x in (r["lang"], min(1.0, REFERENCE_TEXTS / max(1, r["texts"])))])
     some = (rows.where(F.shiftrightunsigned(place, 11) / float(1 << 53) < share[F.col("lang")])
-            .select("lang", place.alias("place"), F.substring("text", 1, REFERENCE_CHARS).alias("text"))
+            .select("lang", place.alias("place"), passages(F.col("text")).alias("text"))
             .distinct().orderBy("place", "lang").limit(2 * REFERENCE_TEXTS * len(counts)).collect())
     references, size = {}, min(REFERENCE_BYTES, ALL_BYTES // len(counts))
     for lang in sorted(counts, key=lambda x: (-counts[x], x)):

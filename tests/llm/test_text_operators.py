@@ -15,7 +15,9 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from ashmap.llm import digests, language_id, licenses, packing, pieces, quality, simhash, toxicity
+from tokenizers import Tokenizer
+
+from ashmap.llm import digests, jobs, language_id, licenses, packing, pieces, quality, simhash, toxicity
 from ashmap.llm.text_arrays import word_hash
 from ashmap.llm.licenses import words_of
 
@@ -297,3 +299,21 @@ def test_toxic_texts_unseen_in_fitting(spark):
     assert {r["doc_id"] for r in toxicity.remove_toxic(documents, model).collect()} == {i for i, r in found.items() if not r["predicted"]}
     none = rows(toxicity.score(documents, toxicity.fit(documents, labels.where("false"))))
     assert all(math.isclose(r["score"], 0.5) for r in none.values())
+
+
+def test_reference_passages_reach_a_texts_end(spark):
+    """The text is made up: its language shows only after 5,000 characters."""
+    texts = [(k, "123 " * 1250 + word * 200, lang) for k, (word, lang) in enumerate([("straße über ", "de"), ("château élevé ", "fr")])]
+    model = language_id.fit(spark.createDataFrame(texts, "doc_id long, text string, lang string"))
+    new = spark.createDataFrame([(1, "über straße"), (2, "élevé château")], "doc_id long, text string")
+    assert {r["doc_id"]: r["lang_pred"] for r in language_id.predict(new, model).collect()} == {1: "de", 2: "fr"}
+
+
+def test_packing_survives_long_runs_of_white_space(spark):
+    definition = jobs.shared_text(jobs.TOKENIZER)
+    texts = {1: "a" + " " * 2_000_000 + "b", 2: "\n" * 150_000, 3: "plain  text"}
+    rows = packing.pack(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), definition, with_ids=True).collect()
+    plain = Tokenizer.from_str(definition)
+    for doc_id, text in texts.items():
+        ids = [i for r in sorted((r for r in rows if r["doc_id"] == doc_id), key=lambda r: r["start"]) for i in r["ids"]]
+        assert ids == [*plain.encode(text, add_special_tokens=False).ids, 0]
