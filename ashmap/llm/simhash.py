@@ -130,6 +130,14 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, shingle: int = 3,
 
 
 def keep_first(spark: SparkSession, documents: DataFrame, shingle: int = 3, limit: int = 2) -> DataFrame:
-    """``documents`` with one of each group of near-duplicates: the one with the smallest doc_id."""
+    """``documents`` with one of each group of near-duplicates: the one with the smallest doc_id.
+
+    If several rows have that id, those with equal texts are one document too.
+    """
     groups = near_duplicates(spark, documents, shingle, limit)
-    return documents.join(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*documents.columns)
+    first = documents.join(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*documents.columns)
+    again = groups.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1").select("doc_id")
+    if again.isEmpty():
+        return first
+    return first.join(again, "doc_id", "left_anti").unionByName(
+        first.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(*documents.columns)

@@ -317,3 +317,9 @@ def test_packing_survives_long_runs_of_white_space(spark):
     for doc_id, text in texts.items():
         ids = [i for r in sorted((r for r in rows if r["doc_id"] == doc_id), key=lambda r: r["start"]) for i in r["ids"]]
         assert ids == [*plain.encode(text, add_special_tokens=False).ids, 0]
+
+
+def test_repeated_rows_are_one_document(spark):
+    rows = [(1, "one two three four", "a"), (1, "one two three four", "a"), (2, "One two three four", "b"), (3, "other words", "c"), (3, "with one id", "d")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert sorted(map(tuple, simhash.keep_first(spark, documents).collect())) == [rows[0], rows[3], rows[4]]
