@@ -59,9 +59,8 @@ class ByteBpe:
     def encode(self, text: str) -> np.ndarray:
         if LONG_RUN.search(text):
             return np.array(Tokenizer.from_str(self.definition).encode(text, add_special_tokens=False).ids, dtype="<u4")
-        if any(s in text for s in self.special):
-            return np.array(self.encoding.encode(text, allowed_special="all"), dtype="<u4")
-        return np.array(self.encoding.encode_ordinary(text), dtype="<u4")
+        special = "all" if any(s in text for s in self.special) else set()
+        return self.encoding.encode_to_numpy(text, allowed_special=special, disallowed_special=())
 
 
 @dataclass(frozen=True)
