@@ -137,6 +137,13 @@ def make_kernel_map(kernel: str, gamma: float, seed: int, landmarks: np.ndarray
     raise ValueError(f"unknown kernel {kernel!r}")
 
 
+def scaled_map(scaler: Scaler, kmap: KernelMap):
+    """A plain numpy function from unscaled features to mapped ones."""
+    mean, scale = np.array(scaler.mean), np.array(scaler.scale)
+    phi = feature_map_fn(kmap.kernel, kmap.gamma, kmap.matrix, kmap.offset)
+    return lambda x: phi((x - mean) / scale)
+
+
 def mapped_column(kmap: KernelMap, features=FEATURES) -> Column:
     """Arrow-batched UDF: the kernel feature map of the (scaled) feature columns."""
     fmap = feature_map_fn(kmap.kernel, kmap.gamma, kmap.matrix, kmap.offset)

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from ashmap.functions.ranking import hash_ranks
 from ashmap.model import metrics as mx
-from pyspark.ml.functions import vector_to_array
-
-from ashmap.model.classifier import DEFAULT_DIM, KernelSVM, fit_kernel_svm, fit_scaler
+from ashmap.model.classifier import (DEFAULT_DIM, KernelSVM, fit_kernel_svm, fit_scaler, gamma_value, make_kernel_map,
+                                     scaled_map)
 from ashmap.model.features import FEATURES
+from ashmap.model.joint_fit import Part, fit_together, left_out_margins
 from ashmap.operators.sampling import stratified_split, undersample
 
 SEED = 42
@@ -113,50 +113,36 @@ def cv_aucs(folded: DataFrame, kernel_gammas, cs, seed: int = SEED, k: int = FOL
             max_iter: int = 100, parallelism: int = 1) -> dict:
     """Validation AUC per fold for every (kernel, gamma) x C, keyed by (kernel, c, gamma).
 
-    Each fold's scaler is fitted once; each (kernel, gamma, fold) feature map is computed and
-    cached once and shared by every C. AUC is measured on the SVM margin, which ranks rows
-    exactly as the calibrated probability does (the calibration is increasing).
+    Each fold's scaler is fitted once. All folds and C values of a kernel and gamma are fitted in
+    the same passes over the rows. AUC is measured on the SVM margin, which ranks rows exactly as
+    the calibrated probability does (the calibration is increasing).
     """
-    from ashmap.model.classifier import fit_linear, gamma_value, make_kernel_map, mapped_column
-
     parts = _fold_parts(folded, k)
-    n_parts = partitions_for(folded)
+    weights = {r["fold"]: r["copies"] for r in folded.groupBy("fold").agg(F.sum("copies").alias("copies")).collect()}
+    rows = spread(folded.select("label", "copies", "fold", *FEATURES), partitions_for(folded)).cache()
+    marks = [_landmarks(tr.select("id", *scaler.apply()), seed) for scaler, _, tr, _ in parts] if any(
+        kern == "sigmoid" for kern, _ in kernel_gammas) else [None] * k
 
     def run(task):
-        kern, gv, f = task
-        scaler, var_ratio, tr, va = parts[f]
-        cols = ("id", F.col("label").cast("double").alias("label"), "copies")
-        str_ = tr.select(*cols, *scaler.apply())
-        sva = va.select(*cols, *scaler.apply())
-        land = _landmarks(str_, seed) if kern == "sigmoid" else None
-        kmap = make_kernel_map(kern, gv, seed, land, dim)
-        mtr = spread(str_.select("label", "copies", mapped_column(kmap).alias("z")), n_parts).cache()
-        mva = spread(sva.select("label", "copies", mapped_column(kmap).alias("z")), n_parts).cache()
-        out = {}
-        try:
-            for c in cs:
-                svc = fit_linear(mtr, float(c), "copies", max_iter)
-                scored = svc.transform(mva).select(
-                    "label", "copies", vector_to_array("rawPrediction")[1].alias("margin"))
-                out[(kern, gv, float(c), f)] = mx.roc_auc(scored, score_col="margin", weight_col="copies")
-        finally:
-            mtr.unpersist()
-            mva.unpersist()
-        return out
-
-    # gamma names resolve per fold ('scale' and 'auto' often coincide): fit each value once
-    resolved = {(kern, g, f): gamma_value(g, parts[f][1]) for kern, g in kernel_gammas for f in range(k)}
-    tasks = sorted({(kern, gv, f) for (kern, _, f), gv in resolved.items()})
-    results = {}
-    with cf.ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        for part in pool.map(run, tasks):
-            results.update(part)
-    by_cand = {}
-    for kern, g in kernel_gammas:
-        for c in cs:
-            by_cand[(kern, float(c), str(g))] = [results[(kern, resolved[(kern, g, f)], float(c), f)]
-                                                for f in range(k)]
-    return by_cand
+        kern, gammas = task
+        fits = []
+        for f, (scaler, _, _, _) in enumerate(parts):
+            kmap = make_kernel_map(kern, gammas[f], seed, marks[f], dim)
+            fits.append(Part(f, scaled_map(scaler, kmap), max(1.0, float(sum(weights.values()) - weights.get(f, 0))), tuple(map(float, cs))))
+        margins = left_out_margins(rows, fits, fit_together(rows, fits, max_iter))
+        each = margins.select("fold", "label", "copies", F.posexplode("margins").alias("which", "margin"))
+        return {(r["which"], r["fold"]): r["auc"] for r in mx.roc_aucs(each, ["which", "fold"], "margin", "copies").collect()}
+
+    # gamma names resolve per fold ('scale' and 'auto' often coincide): fit each set of values once
+    resolved = {(kern, g): tuple(gamma_value(g, part[1]) for part in parts) for kern, g in kernel_gammas}
+    tasks = sorted({(kern, values) for (kern, _), values in resolved.items()})
+    try:
+        with cf.ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            results = dict(zip(tasks, pool.map(run, tasks)))
+    finally:
+        rows.unpersist()
+    return {(kern, float(c), str(g)): [0.5 if (auc := results[kern, resolved[kern, g]].get((n, f))) is None else auc for f in range(k)]
+            for kern, g in kernel_gammas for n, c in enumerate(cs)}
 
 
 def fold_aucs(folded: DataFrame, kernel: str, c: float, gamma, seed: int = SEED, k: int = FOLDS,
@@ -171,9 +157,9 @@ def grid(kernels=GRID_KERNEL, cs=GRID_C, gammas=GRID_GAMMA) -> list[tuple[str, f
     return [(kern, c, g) for c in cs for g in gammas for kern in kernels]
 
 
-def tune(spark: SparkSession, folded: DataFrame, candidates, seed: int = SEED, parallelism: int = 16,
-         dim: int = 64, max_iter: int = 30) -> DataFrame:
-    """Cross-validated AUC (mean, population deviation) of every candidate; one best row."""
+def tune(spark: SparkSession, folded: DataFrame, candidates, seed: int = SEED, parallelism: int = 8,
+         dim: int = DEFAULT_DIM, max_iter: int = 100) -> DataFrame:
+    """Cross-validated AUC (mean, population deviation) of every candidate, with the settings of ``fit``; one best row."""
     import statistics
 
     kernel_gammas = sorted({(k, g) for k, _, g in candidates})

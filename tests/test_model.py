@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from ashmap.model import metrics
@@ -67,3 +68,26 @@ def test_cubic_map_is_the_kernel():
     x = np.random.default_rng(1).normal(size=(6, 14))
     mapped = feature_map_fn("poly", 0.3, [], [])(x)
     assert np.allclose(mapped @ mapped.T, (0.3 * x @ x.T) ** 3, atol=1e-9)
+
+
+def test_joint_fits_equal_separate_ones(spark, sf_mid):
+    from ashmap.model import training
+    from ashmap.model.classifier import fit_linear, fit_scaler, gamma_value, make_kernel_map, mapped_column
+
+    folded = training.with_folds(jobs._prepared(spark, sf_mid).train).cache()
+    found = training.cv_aucs(folded, [("rbf", "scale")], [0.1, 10.0], max_iter=40)
+    for kernel, gamma in [("rbf", "scale")]:
+        train, left_out = folded.where("fold != 2"), folded.where("fold = 2")
+        scaler, ratio = fit_scaler(train, "copies")
+        kmap = make_kernel_map(kernel, gamma_value(gamma, ratio), training.SEED)
+        mapped = lambda df: df.select("label", "copies", *scaler.apply()).select(F.col("label").cast("double"), "copies", mapped_column(kmap).alias("z"))
+        for c in (0.1, 10.0):
+            scored = fit_linear(mapped(train), c, max_iter=40).transform(mapped(left_out)).select("label", "copies", vector_to_array("rawPrediction")[1].alias("margin"))
+            assert found[kernel, c, gamma][2] == pytest.approx(metrics.roc_auc(scored, score_col="margin", weight_col="copies"), abs=0.01)
+
+
+def test_grouped_auc_equals_the_curve(spark):
+    rows = [(g, int(k % 3 == 0), k % 5 + 1, (k * 7 % 11) / 4 - 1 + g * k % 3) for g in (0, 1) for k in range(200)]
+    scored = spark.createDataFrame(rows, "g int, label int, copies long, margin double")
+    for row in metrics.roc_aucs(scored, ["g"], "margin", "copies").collect():
+        assert row["auc"] == pytest.approx(metrics.roc_auc(scored.where(F.col("g") == row["g"]), score_col="margin", weight_col="copies"))
