@@ -71,3 +71,21 @@ def tile_corner_lat(y: Column, zoom: Column) -> Column:
     """Latitude of the north edge of tile row y: degrees(atan(sinh(pi (1 - 2y/n))))."""
     n = F.pow(F.lit(2.0), zoom)
     return F.degrees(F.atan(F.sinh(F.lit(math.pi) * (F.lit(1.0) - 2.0 * y / n))))
+
+
+def _every_third_bit(value: Column) -> Column:
+    """The low 21 bits of a number, two places apart."""
+    out = value.bitwiseAND(F.lit((1 << 21) - 1))
+    for shift, mask in ((32, 0x1F00000000FFFF), (16, 0x1F0000FF0000FF), (8, 0x100F00F00F00F00F), (4, 0x10C30C30C30C30C3), (2, 0x1249249249249249)):
+        out = out.bitwiseOR(F.shiftleft(out, shift)).bitwiseAND(F.lit(mask))
+    return out
+
+
+def place_order(at: Column, lat: Column, lon: Column) -> Column:
+    """Place on a space-filling (Morton) curve: rows near in time, latitude and longitude stand near each other.
+
+    A day weighs as much as 0.1 degree. Missing values count as 0.
+    """
+    cells = (F.floor(F.unix_micros(at) / F.lit(86_400_000_000 // 64)), F.floor((lat + 90) * 640), F.floor((lon + 180) * 640))
+    bits = [_every_third_bit(F.coalesce(c.cast("long"), F.lit(0).cast("long"))) for c in cells]
+    return F.shiftleft(bits[0], 2).bitwiseOR(F.shiftleft(bits[1], 1)).bitwiseOR(bits[2])
