@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ashmap.session import materialize
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Suffixes of two labels under which domains are registered: these words before any country code, and some that countries have besides.
 SHARED_SUFFIX = r"^(co|com|org|net|ac|edu|gov|or|ne|go)\.[a-z]{2}$"
@@ -56,11 +58,13 @@ def matching_rule(rules: list[Rule], host: Column, path: Column) -> Column:
 
 
 def site_levels(host: Column) -> dict[str, Column]:
-    """Registered domain and suffix of a host."""
-    two = F.substring_index(host, ".", -2)
+    """Registered domain and suffix of a host, whatever its port or user part. An IP address is its own."""
+    name = F.regexp_replace(host, r"^.*@|\.?(:[0-9]*)?$", "")
+    address = name.rlike(r"^([0-9]+(\.[0-9]+){3}|\[.*\])$")
+    two = F.substring_index(name, ".", -2)
     long = two.rlike(SHARED_SUFFIX) | two.isin(*LONG_SUFFIXES)
-    return {"domain": F.when(long, F.substring_index(host, ".", -3)).otherwise(two),
-            "suffix": F.when(long, two).otherwise(F.substring_index(host, ".", -1))}
+    return {"domain": F.when(address, name).when(long, F.substring_index(name, ".", -3)).otherwise(two),
+            "suffix": F.when(address, name).when(long, two).otherwise(F.substring_index(name, ".", -1))}
 
 
 def _prior_weight(rates: DataFrame) -> float:
@@ -76,14 +80,14 @@ def _prior_weight(rates: DataFrame) -> float:
 
 
 def reputations(outcomes: DataFrame) -> DataFrame:
-    """Posterior bad rate per host from ``outcomes`` (host, bad 0/1, number of such pages; null outcomes don't count).
+    """Posterior bad rate per host from ``outcomes`` (host, bad 0/1, number of such pages; null outcomes and empty hosts don't count).
 
     Returns host, pages, bad_rate and lower_bound for every host of ``outcomes``, and for each domain
     and suffix what a host there without pages gets: columns level and name tell which.
     """
-    hosts = outcomes.where("bad is not null").groupBy("host").agg(
+    hosts = outcomes.where("bad is not null and host != ''").groupBy("host").agg(
         F.sum((F.col("bad") * F.col("pages")).cast("double")).alias("bad"), F.sum("pages").alias("pages"))
-    hosts = hosts.withColumns(site_levels(F.col("host")))
+    hosts = materialize(outcomes.sparkSession, hosts).withColumns(site_levels(F.col("host")))  # every level reads them
     parent = hosts.agg(F.lit("").alias("up"), F.coalesce(F.sum("bad"), F.lit(0.0)).alias("up_bad"), F.coalesce(F.sum("pages"), F.lit(0)).alias("up_pages"),
                        F.lit(0.5).alias("up_a"), F.lit(0.5).alias("up_b"))
     out = None

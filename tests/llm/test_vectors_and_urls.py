@@ -6,6 +6,7 @@ import random
 from urllib.parse import urlsplit
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ashmap.llm import jobs, nearest, url_reputation
@@ -103,3 +104,40 @@ def test_sites_under_a_country_suffix_have_their_own_reputation(spark):
     found = {r["host"]: (r["domain"], r["suffix"]) for r in hosts.select("host", *[
         c.alias(k) for k, c in url_reputation.site_levels(F.col("host")).items()]).collect()}
     assert found == {f"a.site.{s}": (f"site.{s}", s) for s in [*suffixes, "de", "com"]}
+
+
+def test_addresses_ports_and_empty_hosts(spark):
+    hosts = ["10.1.2.3", "99.7.2.3:80", "bad.org:8080", "me:x@www.bad.org.", "[::1]:80", "a.co.uk:1", ""]
+    table = spark.createDataFrame([(h,) for h in hosts], "host string")
+    levels = table.select("host", *[c.alias(k) for k, c in url_reputation.site_levels(F.col("host")).items()])
+    assert [(r["domain"], r["suffix"]) for r in levels.collect()] == [
+        ("10.1.2.3", "10.1.2.3"), ("99.7.2.3", "99.7.2.3"), ("bad.org", "org"), ("bad.org", "org"), ("[::1]", "[::1]"), ("a.co.uk", "co.uk"), ("", "")]
+    outcomes = spark.createDataFrame([("10.1.2.3", 1, 50), ("", 1, 900), ("bad.org", 1, 60), *[(f"s{k}.net", 0, 50) for k in range(9)]], "host string, bad int, pages long")
+    urls = ["http://99.7.2.3/", "no host", "http://bad.org:8080/", "http://10.1.2.3:5/", "http://s1.net/"]
+    found = url_reputation.judge(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), [], outcomes).collect()
+    assert [r["verdict"] for r in sorted(found, key=lambda r: r["page_id"])] == ["allow", "allow", "block", "block", "allow"]
+
+
+def test_posteriors_equal_a_plain_computation(spark):
+    counts = {"a.x.org": (9, 10), "b.x.org": (1, 4), "y.org": (0, 7), "z.net": (3, 3), "w.net": (0, 30)}
+    rows = [(h, int(k == 0), n) for h, (bad, pages) in counts.items() for k, n in enumerate((bad, pages - bad)) if n]
+    found = {(r["level"], r["name"]): r for r in url_reputation.reputations(spark.createDataFrame(rows, "host string, bad int, pages long")).collect()}
+    up = {"": (sum(b for b, _ in counts.values()), sum(n for _, n in counts.values()), 0.5, 0.5)}
+    place = {"suffix": lambda h: (h.split(".")[-1], ""), "domain": lambda h: (".".join(h.split(".")[-2:]), h.split(".")[-1]),
+             "host": lambda h: (h, ".".join(h.split(".")[-2:]))}
+    for level, names in place.items():
+        own = {}
+        for host, (bad, pages) in counts.items():
+            name, above = names(host)
+            b, n, _ = own.get(name, (0, 0, above))
+            own[name] = (b + bad, n + pages, above)
+        rate = {k: (up[a][0] - b + up[a][2]) / (up[a][1] - n + up[a][2] + up[a][3]) for k, (b, n, a) in own.items()}
+        some = {k: v for k, v in own.items() if v[1] > 1}
+        excess = sum((b - n * rate[k]) ** 2 - n * rate[k] * (1 - rate[k]) for k, (b, n, _) in some.items())
+        weight = 1 / min(0.5, max(0.001, excess / sum(n * (n - 1) * rate[k] * (1 - rate[k]) for k, (b, n, _) in some.items()))) - 1
+        for k, (b, n, _) in own.items():
+            alpha, beta = b + weight * rate[k], n - b + weight * (1 - rate[k])
+            mean = alpha / (alpha + beta)
+            assert found[level, k]["bad_rate"] == pytest.approx(mean)
+            assert found[level, k]["lower_bound"] == pytest.approx(mean - 1.645 * (mean * (1 - mean) / (alpha + beta + 1)) ** 0.5)
+        up = {k: (b, n, weight * rate[k], weight * (1 - rate[k])) for k, (b, n, _) in own.items()}
