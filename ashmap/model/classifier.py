@@ -1,7 +1,7 @@
-"""Kernel support vector classifier on Spark: explicit feature map + LinearSVC + Platt scaling.
+"""Kernel support vector classifier on Spark: explicit feature map + linear SVM + Platt scaling.
 
-MLlib has no kernel SVM, so the kernel is replaced by an explicit feature map and the linear
-SVM is trained distributed with ``LinearSVC``:
+MLlib has no kernel SVM, so the kernel is replaced by an explicit feature map and a linear
+SVM is trained on the mapped rows:
 
 * rbf: random Fourier features ``sqrt(2/D) cos(W x + b)``, W ~ N(0, 2 gamma), b ~ U[0, 2 pi)
   (Rahimi and Recht, 2007);
@@ -9,10 +9,10 @@ SVM is trained distributed with ``LinearSVC``:
   so that products of mapped rows equal ``(gamma x . y)^3`` exactly;
 * sigmoid: ``tanh(gamma x . l_k)`` against landmark rows ``l_k`` drawn from the training data.
 
-``regParam = 1 / (C * n)`` matches the C-SVM objective. Margins become probabilities by a
-logistic fit on the training margins (Platt, 1999). Every matrix is small (D x 14) and lives
-in the saved model; the map is applied with an Arrow-batched pandas UDF, one matrix product
-per batch.
+Margins become probabilities by a logistic curve (Platt, 1999) on one of two scales: balanced, as
+if both classes were equally frequent, and natural, at their real shares. Every matrix is small
+(D x 14) and lives in the saved model; the map is applied with an Arrow-batched pandas UDF, one
+matrix product per batch.
 """
 
 from __future__ import annotations
@@ -23,11 +23,9 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LinearSVC, LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import DoubleType
 
 from ashmap.model.features import FEATURES
 
@@ -144,18 +142,6 @@ def scaled_map(scaler: Scaler, kmap: KernelMap):
     return lambda x: phi((x - mean) / scale)
 
 
-def mapped_column(kmap: KernelMap, features=FEATURES) -> Column:
-    """Arrow-batched UDF: the kernel feature map of the (scaled) feature columns."""
-    fmap = feature_map_fn(kmap.kernel, kmap.gamma, kmap.matrix, kmap.offset)
-
-    def apply(*cols: pd.Series) -> pd.Series:
-        x = np.column_stack([c.to_numpy(dtype=float) for c in cols])
-        return pd.Series(list(fmap(x)))
-
-    udf = F.pandas_udf(apply, ArrayType(DoubleType()))
-    return array_to_vector(udf(*[F.col(f) for f in features]))
-
-
 def margin_column(kmap: KernelMap, coef: list[float], intercept: float, features=FEATURES) -> Column:
     """Arrow-batched UDF: the SVM margin w . phi(x) + c of the (scaled) feature columns."""
     fmap = feature_map_fn(kmap.kernel, kmap.gamma, kmap.matrix, kmap.offset)
@@ -170,22 +156,36 @@ def margin_column(kmap: KernelMap, coef: list[float], intercept: float, features
     return udf(*[F.col(f) for f in features])
 
 
+@dataclass
+class Calibration:
+    """Probability of the positive class at a margin: 1 / (1 + exp(-(slope * margin + offset))), slope >= 0."""
+    slope: float
+    offset: float
+
+    def probability(self, margin: Column) -> Column:
+        return F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.lit(self.slope) * margin + F.lit(self.offset))))
+
+
 @dataclass
 class KernelSVM:
     scaler: Scaler
     kmap: KernelMap
     coef: list[float]
     intercept: float
-    platt_a: float
-    platt_b: float
+    balanced: Calibration
+    natural: Calibration
     c: float
+    features: tuple[str, ...] = FEATURES
 
     def probability(self, features_df: DataFrame, keep=("id",)) -> DataFrame:
-        """keep columns + ``margin`` + ``probability`` of the positive class."""
-        scaled = features_df.select(*keep, *self.scaler.apply())
-        m = scaled.withColumn("margin", margin_column(self.kmap, self.coef, self.intercept))
-        return m.select(*keep, "margin", (F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.lit(self.platt_a) * F.col("margin")
-                                                                                + F.lit(self.platt_b))))).alias("probability"))
+        """keep columns + ``margin`` + the positive class's ``probability`` and ``natural_probability``.
+
+        The first takes both classes as equally frequent, as in training; the second is for their real shares.
+        """
+        scaled = features_df.select(*keep, *self.scaler.apply(self.features))
+        m = scaled.withColumn("margin", margin_column(self.kmap, self.coef, self.intercept, self.features))
+        return m.select(*keep, "margin", self.balanced.probability(F.col("margin")).alias("probability"),
+                        self.natural.probability(F.col("margin")).alias("natural_probability"))
 
 
 def gamma_value(gamma: str | float, scaler_var_ratio: float, n_features: int = len(FEATURES)) -> float:
@@ -195,40 +195,3 @@ def gamma_value(gamma: str | float, scaler_var_ratio: float, n_features: int = l
     if gamma == "auto":
         return 1.0 / n_features
     return float(gamma)
-
-
-def fit_linear(mapped: DataFrame, c: float, weight_col: str = "copies", max_iter: int = 100):
-    """LinearSVC on the mapped vectors with regParam = 1 / (C * total weight)."""
-    n = mapped.agg(F.sum(weight_col)).first()[0] or 1
-    svc = LinearSVC(featuresCol="z", labelCol="label", weightCol=weight_col, regParam=1.0 / (c * n),
-                    standardization=False, maxIter=max_iter, tol=1e-5)
-    return svc.fit(mapped)
-
-
-def fit_kernel_svm(train: DataFrame, scaler: Scaler, kernel: str = "rbf", c: float = 10.0, gamma="scale",
-                   seed: int = 42, weight_col: str = "copies", dim: int = DEFAULT_DIM, max_iter: int = 100,
-                   var_ratio: float = 1.0) -> KernelSVM:
-    """Fit map, linear SVM and Platt scaling on weighted, unscaled feature rows (id, label, features, copies)."""
-    g = gamma_value(gamma, var_ratio)
-    scaled = train.select("id", "label", weight_col, *scaler.apply())
-    landmarks = None
-    if kernel == "sigmoid":
-        from ashmap.operators.sampling import random_sample
-        lm = random_sample(scaled, DEFAULT_LANDMARKS, seed).select(*FEATURES).collect()
-        landmarks = np.array([[r[f] for f in FEATURES] for r in lm])
-    kmap = make_kernel_map(kernel, g, seed, landmarks, dim)
-    from ashmap.model.training import partitions_for, spread
-    mapped = spread(scaled.select("id", F.col("label").cast("double").alias("label"), weight_col,
-                                  mapped_column(kmap).alias("z")), partitions_for(train)).cache()
-    try:
-        model = fit_linear(mapped, c, weight_col, max_iter)
-        coef = model.coefficients.toArray().tolist()
-        intercept = float(model.intercept)
-        margins = model.transform(mapped).select(
-            "label", weight_col, array_to_vector(F.array(vector_to_array("rawPrediction")[1])).alias("m"))
-        lr = LogisticRegression(featuresCol="m", labelCol="label", weightCol=weight_col, regParam=0.0, maxIter=100)
-        platt = lr.fit(margins)
-        a, b = float(platt.coefficients[0]), float(platt.intercept)
-    finally:
-        mapped.unpersist()
-    return KernelSVM(scaler, kmap, coef, intercept, a, b, float(c))

@@ -23,6 +23,8 @@ from ashmap.functions.timeutil import utc_hour, utc_month
 
 FEATURES = ("brightness", "bright_t31", "frp", "scan", "track", "confidence_score", "daynight_score",
             "thermal_intensity", "hour_sin", "hour_cos", "month_sin", "month_cos", "lat_grid", "lon_grid")
+#: Not among the default features: they only help if fires near incidents keep to certain weekdays.
+WEEKDAY_FEATURES = ("weekday_sin", "weekday_cos")
 # Confidence label -> score; anything else scores as 'low'.
 CONFIDENCE_SCORES = (("low", 0.33), ("medium", 0.66), ("high", 1.0))
 DAYNIGHT_SCORES = (("D", 1.0), ("N", 0.0))
@@ -63,20 +65,26 @@ def feature_columns(brightness: Column, bright_t31: Column, frp: Column, scan: C
     ]
 
 
-def build_features(labelled: DataFrame) -> DataFrame:
-    """id, label and the fourteen features of each labelled detection."""
+def weekday_columns(day_of_week: Column) -> list[Column]:
+    """The day of the week (0 to 6) as a sine/cosine pair."""
+    angle = F.lit(2 * math.pi) * day_of_week / 7.0
+    return [F.sin(angle).alias("weekday_sin"), F.cos(angle).alias("weekday_cos")]
+
+
+def build_features(labelled: DataFrame, *more: Column) -> DataFrame:
+    """id, label and the fourteen features of each labelled detection, then the columns ``more``."""
     c = F.col
     return labelled.select(
         "id", c("is_violent_event").cast("int").alias("label"),
         *feature_columns(c("brightness"), c("bright_t31"), c("frp"), c("scan"), c("track"), c("fire_confidence"),
-                         c("daynight"), c("hour_of_day"), c("month"), c("lat_grid"), c("lon_grid")))
+                         c("daynight"), c("hour_of_day"), c("month"), c("lat_grid"), c("lon_grid")), *more)
 
 
-def detection_features(detections: DataFrame) -> DataFrame:
-    """id and the fourteen features straight from stored detections (no matching needed)."""
+def detection_features(detections: DataFrame, *keep: str | Column) -> DataFrame:
+    """id, the columns ``keep`` and the fourteen features straight from stored detections (no matching needed)."""
     c = F.col
     t = c("datetime_utc")
     return detections.select(
-        "id", *feature_columns(c("brightness"), c("bright_t31"), c("frp"), c("scan"), c("track"), c("confidence"),
+        "id", *keep, *feature_columns(c("brightness"), c("bright_t31"), c("frp"), c("scan"), c("track"), c("confidence"),
                                c("daynight"), utc_hour(t), utc_month(t), grid_tenth(c("latitude")),
                                grid_tenth(c("longitude"))))

@@ -2,8 +2,8 @@
 
 Protocol: labelled detections -> features -> stratified 80/20 split -> the training part is
 balanced by undersampling (one row per distinct drawn row, weighted by its number of copies)
--> scaler fitted on those rows -> kernel map + linear SVM + Platt calibration -> evaluated on
-the untouched test part at its natural class ratio.
+-> scaler fitted on those rows -> kernel map + linear SVM -> calibration on margins from fits that
+left the row out -> evaluated on the untouched test part at its natural class ratio.
 """
 
 from __future__ import annotations
@@ -11,12 +11,15 @@ from __future__ import annotations
 import concurrent.futures as cf
 from dataclasses import dataclass
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import DenseMatrix
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ashmap.functions.ranking import hash_ranks
 from ashmap.model import metrics as mx
-from ashmap.model.classifier import (DEFAULT_DIM, KernelSVM, fit_kernel_svm, fit_scaler, gamma_value, make_kernel_map,
+from ashmap.model.classifier import (DEFAULT_DIM, Calibration, KernelSVM, fit_scaler, gamma_value, make_kernel_map,
                                      scaled_map)
 from ashmap.model.features import FEATURES
 from ashmap.model.joint_fit import Part, fit_together, left_out_margins
@@ -35,25 +38,74 @@ FOLDS = 5
 @dataclass
 class Prepared:
     features: DataFrame   # id, label, 14 features, split
-    train: DataFrame      # balanced training rows: id, label, copies, 14 features
+    pool: DataFrame       # all training rows: id, label, copies (0 if not drawn), 14 features
+    train: DataFrame      # balanced training rows: those with copies
     test: DataFrame       # test rows: id, label, 14 features
 
 
+def with_copies(rows: DataFrame, seed: int = SEED) -> DataFrame:
+    """``rows`` with ``copies``: how often each is taken to balance the classes, 0 for those not drawn."""
+    drawn = undersample(rows.select("id", "label"), "label", seed).select("id", "copies")
+    return rows.join(drawn, "id", "left").withColumn("copies", F.coalesce("copies", F.lit(0)))
+
+
 def prepare(features: DataFrame, seed: int = SEED) -> Prepared:
     """Split, then balance only the training part. ``features`` should be materialised."""
     split = stratified_split(features.select("id", "label"), "label", 0.2, seed)
     feats = features.join(split.select("id", "split"), "id")
-    train_ids = feats.where(F.col("split") == "train").select("id", "label")
-    balanced = undersample(train_ids, "label", seed)
-    train = balanced.join(features.drop("label"), "id")
+    pool = with_copies(feats.where(F.col("split") == "train").drop("split"), seed)
     test = feats.where(F.col("split") == "test").drop("split")
-    return Prepared(feats, train, test)
+    return Prepared(feats, pool, pool.where("copies > 0"), test)
+
 
+def fit(pool: DataFrame, kernel: str = DEFAULT_KERNEL, c: float = DEFAULT_C, gamma=DEFAULT_GAMMA,
+        seed: int = SEED, dim: int = DEFAULT_DIM, max_iter: int = 100, features: tuple[str, ...] = FEATURES) -> KernelSVM:
+    """Fit on the rows of ``pool`` that have copies, and calibrate on all of its rows.
 
-def fit(train: DataFrame, kernel: str = DEFAULT_KERNEL, c: float = DEFAULT_C, gamma=DEFAULT_GAMMA,
-        seed: int = SEED, dim: int = DEFAULT_DIM, max_iter: int = 100) -> KernelSVM:
-    scaler, var_ratio = fit_scaler(train, "copies")
-    return fit_kernel_svm(train, scaler, kernel, c, gamma, seed, "copies", dim, max_iter, var_ratio)
+    One fit takes all folds, the others leave one out each, in the same passes over the rows. Every
+    row's margin for the calibration comes from the fit that left it out. ``pool`` should be materialised.
+    """
+    folded = with_folds(pool.select("id", "label", "copies", *features), seed=seed)
+    rows = folded.where("copies > 0")
+    rows = spread(rows, partitions_for(rows)).cache()
+    try:
+        weights = {r["fold"]: r["copies"] for r in rows.groupBy("fold").agg(F.sum("copies").alias("copies")).collect()}
+        parts, first = [], None
+        for fold in (-1, *range(FOLDS)):
+            own = rows.where(F.col("fold") != fold)
+            scaler, ratio = fit_scaler(own, "copies", features)
+            marks = _landmarks(own.select("id", *scaler.apply(features)), seed, features) if kernel == "sigmoid" else None
+            kmap = make_kernel_map(kernel, gamma_value(gamma, ratio, len(features)), seed, marks, dim, len(features))
+            first = first or (scaler, kmap)
+            parts.append(Part(fold, scaled_map(scaler, kmap), max(1.0, float(sum(weights.values()) - weights.get(fold, 0))), (float(c),)))
+        fitted = fit_together(rows, parts, max_iter, features=features)
+    finally:
+        rows.unpersist()
+    margins = left_out_margins(folded, parts[1:], fitted[1:], features).select("label", "copies", F.col("margins")[0].alias("margin"))
+    balanced, natural = calibrate(margins)
+    return KernelSVM(*first, fitted[0][0, :-1].tolist(), float(fitted[0][0, -1]), balanced, natural, float(c), features)
+
+
+def calibrate(margins: DataFrame) -> tuple[Calibration, Calibration]:
+    """Logistic curves for the balanced rows (weighted by ``copies``) and for all rows as they are.
+
+    Margins are counted to three decimals first, so the fits read a short table however many rows there are.
+    """
+    counts = margins.groupBy(F.col("label").cast("double").alias("label"), F.round("margin", 3).alias("margin")).agg(
+        F.sum("copies").cast("double").alias("balanced"), F.count("*").cast("double").alias("natural"))
+    counts = VectorAssembler(inputCols=["margin"], outputCol="x").transform(counts).cache()
+    found = []
+    for weight in ("balanced", "natural"):
+        weighted = counts.where(F.col(weight) > 0)
+        classes = {r["label"] for r in weighted.select("label").distinct().collect()}
+        if len(classes) < 2:  # nothing to tell apart: the only class is certain, or nothing is known
+            found.append(Calibration(0.0, {(): 0.0, (0.0,): -30.0, (1.0,): 30.0}[tuple(classes)]))
+            continue
+        curve = LogisticRegression(featuresCol="x", labelCol="label", weightCol=weight, maxIter=100,
+                                   lowerBoundsOnCoefficients=DenseMatrix(1, 1, [0.0])).fit(weighted)
+        found.append(Calibration(float(curve.coefficients[0]), float(curve.intercept)))
+    counts.unpersist()
+    return found[0], found[1]
 
 
 def evaluate(model: KernelSVM, test: DataFrame) -> dict:
@@ -101,12 +153,12 @@ def _fold_parts(folded: DataFrame, k: int):
     return parts
 
 
-def _landmarks(scaled: DataFrame, seed: int):
+def _landmarks(scaled: DataFrame, seed: int, features=FEATURES):
     import numpy as np
     from ashmap.model.classifier import DEFAULT_LANDMARKS
     from ashmap.operators.sampling import random_sample
-    rows = random_sample(scaled, DEFAULT_LANDMARKS, seed).select(*FEATURES).collect()  # at most 64 rows
-    return np.array([[r[f] for f in FEATURES] for r in rows])
+    rows = random_sample(scaled, DEFAULT_LANDMARKS, seed).select(*features).collect()  # at most 64 rows
+    return np.array([[r[f] for f in features] for r in rows])
 
 
 def cv_aucs(folded: DataFrame, kernel_gammas, cs, seed: int = SEED, k: int = FOLDS, dim: int = DEFAULT_DIM,

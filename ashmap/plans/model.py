@@ -13,8 +13,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ashmap.model import bundle, metrics, training
-from ashmap.model.features import FEATURES, build_features as _build_features, detection_features
+from ashmap.functions.timeutil import utc
+from ashmap.model import bundle, metrics, protocols, training
+from ashmap.model.features import FEATURES, build_features as _build_features, detection_features, weekday_columns
 from ashmap.operators import enrich, sampling
 from ashmap.session import materialize, sub_dir
 from ashmap.sources import requests
@@ -22,6 +23,8 @@ from ashmap.tables import DETECTIONS, INCIDENTS, SCORE_REQUESTS, read_table
 
 SPOT_CHECK_ROWS = 5
 TUNED = "near-incident-tuned"
+#: Models compared on later data learn from detections before this time.
+COMPARED_FROM = utc(2025, 1, 1)
 
 
 def _labelled(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,10 +83,10 @@ def fit_and_save(spark: SparkSession, folder: str, kernel: str = training.DEFAUL
                  c: float = training.DEFAULT_C, gamma=training.DEFAULT_GAMMA, kind: str = "near-incident") -> tuple:
     """Train on the balanced training split, evaluate on the test split, save the bundle."""
     prep = _prepared(spark, folder)
-    train = materialize(spark, prep.train)
-    model = training.fit(train, kernel, c, gamma, training.SEED)
+    pool = materialize(spark, prep.pool)
+    model = training.fit(pool, kernel, c, gamma, training.SEED)
     result = training.evaluate(model, prep.test)
-    result["train_rows"] = int(train.agg(F.sum("copies")).first()[0] or 0)
+    result["train_rows"] = int(pool.agg(F.sum("copies")).first()[0] or 0)
     params = {"kernel": kernel, "C": c, "gamma": str(gamma), "gamma_value": model.kmap.gamma,
               "seed": training.SEED, "map_dim": len(model.kmap.matrix)}
     bundle.save(spark, model, model_path(spark, folder, kind), result, params)
@@ -164,6 +167,23 @@ def probability_bands(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.probability_bands(score_events(spark, folder))
 
 
+def natural_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every stored detection at the real share of reported fires, from the saved model."""
+    model = load_or_train(spark, folder)
+    return model.probability(detection_features(read_table(spark, folder, DETECTIONS))).select("id", "natural_probability")
+
+
+def calibrated_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """What the low, medium and high band mean on the held-out rows, for the balanced and the natural scale."""
+    return metrics.band_reliability(_test_scored(spark, folder))
+
+
+def compare_protocols(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out metrics of the classifier under three ways to split the data, without and with weekday features."""
+    rows = _build_features(_labelled(spark, folder), *weekday_columns(F.col("day_of_week")), F.col("datetime_utc"))
+    return protocols.compare(spark, materialize(spark, rows), COMPARED_FROM, training.SEED)
+
+
 def spot_check(spark: SparkSession, folder: str) -> DataFrame:
     """Five random labelled detections: actual label beside the predicted probability.
 

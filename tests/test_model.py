@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 import pytest
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LinearSVC
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from ashmap.model import metrics
+from ashmap.model import metrics, training
+from ashmap.model.features import FEATURES
 from ashmap.plans import model as jobs
 from ashmap.sources import requests
 
@@ -62,7 +66,6 @@ def test_request_parsing(spark):
 
 
 def test_cubic_map_is_the_kernel():
-    import numpy as np
     from ashmap.model.classifier import feature_map_fn
 
     x = np.random.default_rng(1).normal(size=(6, 14))
@@ -71,8 +74,7 @@ def test_cubic_map_is_the_kernel():
 
 
 def test_joint_fits_equal_separate_ones(spark, sf_mid):
-    from ashmap.model import training
-    from ashmap.model.classifier import fit_linear, fit_scaler, gamma_value, make_kernel_map, mapped_column
+    from ashmap.model.classifier import fit_scaler, gamma_value, make_kernel_map, scaled_map
 
     folded = training.with_folds(jobs._prepared(spark, sf_mid).train).cache()
     found = training.cv_aucs(folded, [("rbf", "scale")], [0.1, 10.0], max_iter=40)
@@ -80,9 +82,13 @@ def test_joint_fits_equal_separate_ones(spark, sf_mid):
         train, left_out = folded.where("fold != 2"), folded.where("fold = 2")
         scaler, ratio = fit_scaler(train, "copies")
         kmap = make_kernel_map(kernel, gamma_value(gamma, ratio), training.SEED)
-        mapped = lambda df: df.select("label", "copies", *scaler.apply()).select(F.col("label").cast("double"), "copies", mapped_column(kmap).alias("z"))
+        phi = scaled_map(scaler, kmap)
+        vectors = F.pandas_udf(lambda *x: pd.Series(list(phi(np.column_stack(x)))), "array<double>")
+        mapped = lambda df: df.select(F.col("label").cast("double"), "copies", array_to_vector(vectors(*FEATURES)).alias("z")).cache()
+        weight = train.agg(F.sum("copies")).first()[0]
         for c in (0.1, 10.0):
-            scored = fit_linear(mapped(train), c, max_iter=40).transform(mapped(left_out)).select("label", "copies", vector_to_array("rawPrediction")[1].alias("margin"))
+            plain = LinearSVC(featuresCol="z", weightCol="copies", regParam=1 / (c * weight), standardization=False, maxIter=40, tol=1e-5)
+            scored = plain.fit(mapped(train)).transform(mapped(left_out)).select("label", "copies", vector_to_array("rawPrediction")[1].alias("margin"))
             assert found[kernel, c, gamma][2] == pytest.approx(metrics.roc_auc(scored, score_col="margin", weight_col="copies"), abs=0.01)
 
 
@@ -91,3 +97,48 @@ def test_grouped_auc_equals_the_curve(spark):
     scored = spark.createDataFrame(rows, "g int, label int, copies long, margin double")
     for row in metrics.roc_aucs(scored, ["g"], "margin", "copies").collect():
         assert row["auc"] == pytest.approx(metrics.roc_auc(scored.where(F.col("g") == row["g"]), score_col="margin", weight_col="copies"))
+
+
+def test_probabilities_mean_what_they_say(spark, sf_mid, trained):
+    scored = jobs._test_scored(spark, sf_mid).cache()
+    mean = scored.agg(F.avg("label"), F.avg("natural_probability")).first()
+    assert mean[1] == pytest.approx(mean[0], abs=0.05)
+    bands = {(r["scale"], r["band"]): r for r in jobs.calibrated_risk(spark, sf_mid).collect()}
+    assert len(bands) == 6
+    for scale in ("balanced", "natural"):
+        assert sum(r.detections for (s, _), r in bands.items() if s == scale) == trained.test_rows
+    for r in bands.values():
+        if r["scale"] == "natural" and r.detections >= 1000:
+            assert r.mean_probability == pytest.approx(r.reported_share, abs=0.1)
+    rows = sorted((r.probability, r.natural_probability) for r in scored.collect())
+    assert all(a[1] <= b[1] + 1e-12 for a, b in zip(rows, rows[1:]))
+    # On the balanced scale, each class weighs half: the error there is no greater than that of a fit on training margins was.
+    half = F.when(F.col("label") == 1, 0.5 / mean[0]).otherwise(0.5 / (1 - mean[0]))
+    assert scored.agg(F.sum(half * F.col("probability")) / F.sum(half)).first()[0] == pytest.approx(0.5, abs=0.05)
+
+
+def test_calibration_recovers_the_curve(spark):
+    # invented margins: of 1,000 rows at each margin, the share of positives follows a known curve
+    rows = [(k, int(n < 1000 / (1 + np.exp(-(1.5 * m - 2)))), 1, float(m)) for k, m in enumerate(np.arange(-3, 4, 0.5)) for n in range(1000)]
+    _, natural = training.calibrate(spark.createDataFrame(rows, "k long, label int, copies int, margin double"))
+    assert (natural.slope, natural.offset) == (pytest.approx(1.5, abs=0.02), pytest.approx(-2, abs=0.02))
+
+
+@pytest.mark.parametrize("labels,low,high", [((), 0.5, 0.5), ((0,), 0, 0.01), ((1,), 0.99, 1)])
+def test_calibration_without_both_classes(spark, labels, low, high):
+    margins = spark.createDataFrame([(label, 1, 0.5) for label in labels], "label int, copies int, margin double")
+    for curve in training.calibrate(margins):
+        assert low <= spark.range(1).select(curve.probability(F.lit(0.5))).first()[0] <= high
+
+
+def test_protocols_choose_their_rows(spark):
+    from ashmap.functions.timeutil import utc
+    from ashmap.model import protocols
+
+    rows = spark.range(500).select("id", (F.col("id") % 10 == 0).cast("int").alias("label"), F.timestamp_seconds(F.col("id") * 86400).alias("datetime_utc"))
+    pool, test = protocols.balanced_first(rows, 1)
+    assert {r.label: r.n for r in pool.groupBy("label").agg(F.sum("copies").alias("n")).collect()} == {0: 40, 1: 40}
+    assert {r.label: r.n for r in test.groupBy("label").agg(F.count("*").alias("n")).collect()} == {0: 10, 1: 10}
+    pool, test = protocols.by_time(rows, utc(1970, 10, 28), 1)  # day 300
+    assert (pool.count(), test.count()) == (300, 200)
+    assert {r.label: r.n for r in pool.groupBy("label").agg(F.sum("copies").alias("n")).collect()} == {0: 30, 1: 30}
