@@ -20,7 +20,7 @@ from ashmap.streaming import late_arrivals as lateness, replay_stream
 from ashmap.tables import DETECTIONS, PLAYBACK_RUNS, read_table, table_path
 
 FEED_START = utc(2023, 6, 1)
-STATE_VERSION = "s1"  # bump when the stream's state layout changes, so old checkpoints are not reused
+STATE_VERSION = "s2"  # bump when the layout of a stream's state or sink changes, so old checkpoints are not reused
 FEED_WIDTH_HOURS = 24.0
 
 
