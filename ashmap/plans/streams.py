@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from ashmap.functions.timeutil import utc
 from ashmap.operators import replay
 from ashmap.session import sub_dir
-from ashmap.streaming import late_arrivals as lateness, replay_stream
-from ashmap.tables import DETECTIONS, PLAYBACK_RUNS, read_table, table_path
+from ashmap.plans.matching import PROXIMITY_PAIRS_SQL
+from ashmap.streaming import late_arrivals as lateness, live_flags as flags, replay_stream
+from ashmap.tables import DETECTIONS, INCIDENTS, PLAYBACK_RUNS, read_table, table_path
 
 FEED_START = utc(2023, 6, 1)
 STATE_VERSION = "s2"  # bump when the layout of a stream's state or sink changes, so old checkpoints are not reused
@@ -61,6 +62,22 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
                                          os.path.join(state, "sink"), FEED_START, FEED_WIDTH_HOURS)
 
 
+def live_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Detections flagged as soon as a report near them is known, with the delay; both tables are streams."""
+    state = _state_dir(spark, folder, f"live_flags-{replay_stream.table_version(spark, table_path(folder, INCIDENTS))}")
+    return flags.stream_flags(spark, _detections(spark, folder), replay_stream.table_stream(spark, table_path(folder, INCIDENTS)),
+                              os.path.join(state, "checkpoint"), os.path.join(state, "sink"))
+
+
+LIVE_FLAGS_SQL = f"""
+WITH known AS (
+  SELECT f.id, f.datetime_utc, p.incident_id, p.distance_km, p.time_diff_hours, greatest(f.datetime_utc, i.datetime) AS known_at
+  FROM ({PROXIMITY_PAIRS_SQL}) p JOIN fire_events f ON f.id = p.fire_id JOIN incident_reports i ON i.id = p.incident_id
+)
+SELECT id, datetime_utc, incident_id, known_at AS flagged_at, (epoch(known_at) - epoch(datetime_utc)) / 3600 AS delay_hours
+FROM known QUALIFY row_number() OVER (PARTITION BY id ORDER BY known_at, distance_km, time_diff_hours, incident_id) = 1
+"""
+
 LATE_ARRIVALS_SQL = """
 WITH loaded AS (
   SELECT *, max(datetime_utc) OVER (ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest,

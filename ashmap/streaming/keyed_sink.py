@@ -12,7 +12,7 @@ Merged folders are not removed here, since readers may still use them.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,26 +35,35 @@ def _parts(spark: SparkSession, sink: str, before: int | None = None) -> tuple[i
     return len(loose), [os.path.join(sink, "merged", str(n)) for n in merged] + [os.path.join(sink, "batches", str(n)) for n in loose]
 
 
-def _latest(spark: SparkSession, paths: list[str], keys: list[str]) -> DataFrame:
+def _one_per_key(spark: SparkSession, paths: list[str], keys: list[str], least: Sequence[str]) -> DataFrame:
     rows = spark.read.parquet(*paths)
-    values = [c for c in rows.columns if c not in keys]
-    return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_last")).select(*keys, "_last.*")
+    values = F.struct(*least, *(c for c in rows.columns if c not in (*keys, *least)))
+    return rows.groupBy(*keys).agg((F.min(values) if least else F.max_by(values, "batch_id")).alias("_kept")).select(*keys, "_kept.*")
 
 
-def writer(sink: str, keys: list[str], merge_after: int = MERGE_AFTER) -> Callable[[DataFrame, int], None]:
-    """For ``foreachBatch``: rows with unique ``keys`` that replace those of earlier batches."""
+def writer(sink: str, keys: list[str], least: Sequence[str] = (), merge_after: int = MERGE_AFTER) -> Callable[[DataFrame, int], None]:
+    """For ``foreachBatch``: rows with unique ``keys`` that replace those of earlier batches.
+
+    With ``least``, a row only replaces an earlier one that is greater in these columns.
+    """
 
     def write(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
         loose, paths = _parts(spark, sink, number)
         if loose >= merge_after:
-            _latest(spark, paths, keys).write.mode("overwrite").parquet(os.path.join(sink, "merged", str(number - 1)))
+            _one_per_key(spark, paths, keys, least).write.mode("overwrite").parquet(os.path.join(sink, "merged", str(number - 1)))
         batch.withColumn("batch_id", F.lit(number).cast("long")).write.mode("overwrite").parquet(os.path.join(sink, "batches", str(number)))
 
     return write
 
 
-def current(spark: SparkSession, sink: str, keys: list[str], schema: str) -> DataFrame:
-    """The last row of every key, with the columns of ``schema``; empty if no batch has been written."""
+def current(spark: SparkSession, sink: str, keys: list[str], schema: str, least: Sequence[str] = ()) -> DataFrame:
+    """The row that holds for every key, with the columns of ``schema``; empty if no batch has been written."""
     _, paths = _parts(spark, sink)
-    return _latest(spark, paths, keys).drop("batch_id") if paths else spark.createDataFrame([], schema)
+    return _one_per_key(spark, paths, keys, least).drop("batch_id") if paths else spark.createDataFrame([], schema)
+
+
+def written(spark: SparkSession, sink: str, schema: str, before: int) -> DataFrame:
+    """The rows of all batches before number ``before`` as they stand, for keys that never come again."""
+    _, paths = _parts(spark, sink, before)
+    return spark.read.parquet(*paths).drop("batch_id") if paths else spark.createDataFrame([], schema)
