@@ -3,7 +3,8 @@
 A text is cut where no piece crosses, as before each run of spaces, and every distinct word is encoded
 once. Words of equal length advance together, one character at a time: hashes of all
 substrings are looked up among the sorted hashes of the pieces, and for each prefix the search
-keeps the last piece of its encoding as a back-pointer.
+keeps the last piece of its encoding as a back-pointer. Overlapping blocks of a long word, such
+as a text without spaces, advance together in the same way and are joined where their paths meet.
 
 In a BPE model the scores are merge ranks, not probabilities, so a path isn't valued by their sum.
 A path is right exactly when every two neighbouring pieces are stable: BPE, run on the two alone,
@@ -31,7 +32,9 @@ RUN = re.compile(f"{SPACE}*(?:[{LETTER}]++(?![^{MARK}{SPACE}])|[{MARK}]++(?![^{L
 BASE, ODD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 #: Words whose ids a task remembers, and code points that are encoded together.
 REMEMBERED, TOGETHER = 500_000, 2_000_000
-NONE = -1
+#: Longer words are cut into blocks of this many code points, which overlap by at least ``OVERLAP``.
+BLOCK, OVERLAP = 256, 64
+NONE, FILL = -1, 0x110000
 
 
 @dataclass(frozen=True)
@@ -150,41 +153,120 @@ def stable(a: np.ndarray, b: np.ndarray, p: Pieces) -> np.ndarray:
     return good[back]
 
 
-def encode_equal(words: list[str], p: Pieces) -> list[bytes]:
-    """Ids (little-endian 32-bit) of words that all have the same number of characters."""
-    size = len(words[0])
-    points = np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32).reshape(-1, size).astype(np.uint64)
+def points_of(words: list[str], size: int) -> np.ndarray:
+    """Code points, one row per word; shorter words are filled up with ``FILL``, which no piece holds."""
+    data = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    points = np.full((len(words), size), FILL, dtype=np.uint64)
+    points[np.arange(size) < np.array([len(w) for w in words])[:, None]] = data
+    return points
+
+
+def search(points: np.ndarray, p: Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """The encoding of each row: its parts in order and where each ends, after zeros.
+
+    A part is a piece id, or -1 - code point for a character without a piece.
+    """
+    count, size = points.shape
     found = {}
     for k, h in substring_hashes(points, p.longest):
         at = np.minimum(np.searchsorted(p.keys, h), len(p.keys) - 1)
         found[k] = np.where(p.keys[at] == h, p.ids[at], NONE)
-    last, back = np.full((len(words), size + 1), NONE), np.zeros((len(words), size + 1), dtype=np.int64)
+    last, back = np.full((count, size + 1), NONE), np.zeros((count, size + 1), dtype=np.int64)
     for end in range(1, size + 1):
         for k in range(1, min(end, p.longest) + 1):
             piece, before = found[k][:, end - k], last[:, end - k]
             row = np.flatnonzero((piece >= 0) & ((back[:, end - k] > 0) | (end == k)))
-            known = before[row] >= 0
-            fits = np.ones(len(row), dtype=bool)
-            fits[known] = stable(before[row[known]], piece[row[known]], p)
-            row = row[fits]
-            last[row, end], back[row, end] = piece[row], k  # the longest that fits
+            if len(row):
+                known = before[row] >= 0
+                fits = np.ones(len(row), dtype=bool)
+                fits[known] = stable(before[row[known]], piece[row[known]], p)
+                row = row[fits]
+                last[row, end], back[row, end] = piece[row], k  # the longest that fits
         alone = np.flatnonzero(found[1][:, end - 1] < 0)
         last[alone, end], back[alone, end] = NONE, 1
-    at, steps, rows = np.full(len(words), size), [], np.arange(len(words))
+    at, steps, ends, rows = np.full(count, size), [], [], np.arange(count)
     while (at > 0).any():
         go = at > 0
         steps.append(np.where(go, np.where(last[rows, at] >= 0, last[rows, at], -1 - points[rows, at - 1].astype(np.int64)), 0))
+        ends.append(at)
         at = at - np.where(go, back[rows, at], 0)
-    ids = np.array(steps[::-1]).T
-    ends = np.cumsum((ids != 0).sum(axis=1)) * 4
-    data = ids[ids != 0].astype("<i4").tobytes()
+    return np.array(steps[::-1]).T, np.array(ends[::-1]).T
+
+
+def to_ids(parts: np.ndarray, p: Pieces) -> bytes:
+    """Ids (little-endian 32-bit) of parts; characters without a piece become their bytes."""
+    parts = parts[(parts != 0) & (parts != -1 - FILL)]
+    if (parts < 0).any():
+        parts = np.array([i for x in parts.tolist() for i in ([x] if x > 0 else [p.bytes_at + b for b in chr(-1 - x).encode()])])
+    return parts.astype("<i4").tobytes()
+
+
+def encode_equal(words: list[str], p: Pieces) -> list[bytes]:
+    """Ids of words that all have the same number of characters."""
+    parts, _ = search(points_of(words, len(words[0])), p)
+    ends = np.cumsum((parts != 0).sum(axis=1)) * 4
+    data = parts[parts != 0].astype("<i4").tobytes()
     out = [data[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
-    for k in np.flatnonzero((ids < 0).any(axis=1)):  # characters without a piece become their bytes
-        own = [i for x in ids[k].tolist() if x for i in ([x] if x > 0 else [p.bytes_at + b for b in chr(-1 - x).encode()])]
-        out[k] = np.array(own, dtype="<i4").tobytes()
+    for k in np.flatnonzero((parts < 0).any(axis=1)):
+        out[k] = to_ids(parts[k], p)
     return out
 
 
+def borders(blocks: list[str], p: Pieces) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """Per distinct block and place: the part that ends there and the part that starts there (0: none)."""
+    blocks = list(dict.fromkeys(blocks))
+    parts, ends = search(points_of(blocks, BLOCK), p)
+    row, column = np.nonzero(parts)
+    value, end = parts[row, column], ends[row, column]
+    start = np.where(np.append(True, row[1:] != row[:-1]), 0, np.append(0, end[:-1]))
+    ending, starting = np.zeros((2, len(blocks), BLOCK + 1), dtype=np.int64)
+    ending[row, end], starting[row, start] = value, value
+    return dict(zip(blocks, zip(ending, starting)))
+
+
+def joint(ending: np.ndarray, starting: np.ndarray, p: Pieces) -> int | None:
+    """The first place where a part of one path may be followed by a part of the other."""
+    both = np.flatnonzero((ending != 0) & (starting != 0))
+    good = (ending[both] < 0) | (starting[both] < 0)
+    good[~good] = stable(ending[both[~good]], starting[both[~good]], p)
+    return int(both[good.argmax()]) if good.any() else None
+
+
+def encode_long(word: str, p: Pieces) -> bytes:
+    """Ids of a long word, whose overlapping blocks advance together.
+
+    Two blocks are joined where both have a border and the pieces before and behind it are stable.
+    All neighbours in the joined path are then stable, so it is the encoding of the whole word. In
+    periodic text the borders of two blocks can miss each other; blocks that start a little later
+    are tried there, and a word that can't be joined at all is encoded in one go.
+    """
+    step, at_once = BLOCK - OVERLAP, TOGETHER // BLOCK
+    out, path, cut, start = [], borders([word[:BLOCK]], p)[word[:BLOCK]][0], 0, 0
+    todo = range(step, len(word) - OVERLAP, step)
+    for first in range(0, len(todo), at_once):
+        some, shifts = todo[first:first + at_once], range(1)
+        known = borders([word[s:s + BLOCK] for s in some], p)
+        for s in some:
+            while True:
+                for shift in shifts:
+                    ending, starting = known[word[s + shift:s + shift + BLOCK]]
+                    apart = s + shift - start
+                    place = joint(path[apart:], starting[:BLOCK + 1 - apart], p)
+                    if place is not None:
+                        break
+                if place is not None or len(shifts) > 1:
+                    break
+                shifts = range(p.longest)
+                later = [word[x + t:x + t + BLOCK] for x in some if x >= s for t in shifts]
+                for k in range(0, len(later), at_once):
+                    known |= borders(later[k:k + at_once], p)
+            if place is None:
+                return encode_equal([word], p)[0]
+            out.append(path[cut + 1:apart + place + 1])
+            path, cut, start = ending, place, s + shift
+    return to_ids(np.concatenate([*out, path[cut + 1:]]), p)
+
+
 def encode_texts(texts: list[str], p: Pieces, known: dict[str, bytes]) -> list[np.ndarray]:
     """Ids of whole texts. ``known`` keeps those of earlier words."""
     parts = [p.word.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
@@ -194,7 +276,10 @@ def encode_texts(texts: list[str], p: Pieces, known: dict[str, bytes]) -> list[n
         new = set().union(*parts)
     by_size: dict[int, list[str]] = {}
     for w in new:
-        by_size.setdefault(len(w), []).append(w)
+        if len(w) > BLOCK:
+            known[w] = encode_long(w, p)
+        else:
+            by_size.setdefault(len(w), []).append(w)
     for words in by_size.values():
         known.update(zip(words, encode_equal(words, p)))
     return [np.frombuffer(b"".join([known[w] for w in x]), dtype="<i4") for x in parts]

@@ -239,6 +239,17 @@ def test_piece_ids_equal_the_library(spark):
     assert {i: r["text"] for i, r in rows(pieces.decode(encoded, model)).items()} == dict(enumerate(texts))
 
 
+def test_long_words_are_joined_from_blocks():
+    import sentencepiece
+
+    path, r = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), random.Random(3)
+    library, model = sentencepiece.SentencePieceProcessor(model_file=path), pieces.load(path)
+    signs = ["0123456789abcdef", "漢字かな交じり文東京都", "😀\u0001ab", ["the", "inter", "nation", "ing"], ["ab"], ["=-"], "a", "="]
+    texts = ["".join(r.choice(s) for _ in range(n)) for s in signs for n in (256, 257, 5_000)] + ["internalizations." * 900, " " * 3_000 + "x"]
+    for text, ids in zip(texts, pieces.encode_texts(texts, model, {})):
+        assert ids.tolist() == library.encode(text)
+
+
 def test_votes_reveal_poor_texts():
     """Three labellers that err in known ways: EM finds the poor texts from agreement alone."""
     r, counts = np.random.default_rng(2), {}
