@@ -46,6 +46,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return nearest.search(vectors, vectors.where("id % 100 = 0"), k=10)
 
 
+def neighbour_recall(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each vector's ten nearest the approximate search finds."""
+    vectors = read_table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return nearest.recall(vectors).withColumnRenamed("id", "vec_id")
+
+
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Licences that each document names, with the places of the base phrases."""
     return licenses.scan(read_table(spark, folder, "documents")).select(

@@ -36,6 +36,34 @@ def test_recall_against_all_distances(spark):
     assert hits / (10 * len(by)) >= 0.9
 
 
+def test_close_neighbours_end_the_search_early(spark):
+    r = np.random.default_rng(8)
+    x = (r.normal(size=(20, 32))[np.arange(3000) % 20] + r.normal(size=(3000, 32)) * 0.02).tolist()
+    table = spark.createDataFrame(list(enumerate(x)), "id long, vector array<double>")
+    found = nearest.search(table, table.where("id < 100")).collect()
+    assert len(found) == 1000 and all(row["vec_id"] % 20 == row["query_id"] % 20 for row in found)
+    assert max(row["compared"] for row in found) < 600
+
+
+def test_recall_counts_what_the_search_finds(spark):
+    r = np.random.default_rng(9)
+    x = r.normal(size=(400, 16)) + 0.5
+    x[5] = 3 * x[6]
+    odd = [(900, None), (901, [0.0] * 16), (902, [1.0, 2.0]), (903, [2.0, 1.0]), (904, [5.0]), (None, [1.0] * 16)]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)] + odd, "id long, vector array<double>").repartition(3)
+    found = {row["id"]: row for row in nearest.recall(table).collect()}
+    assert sorted(found) == [*range(400), 902, 903, 904]
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    similar = unit @ unit.T
+    np.fill_diagonal(similar, -1)
+    for i in range(400):
+        assert found[i]["true_count"] == 10 and found[i]["found"] <= 10
+        assert found[i]["tenth_similarity"] == pytest.approx(np.sort(similar[i])[-10])
+    assert np.mean([found[i]["recall"] for i in range(400)]) >= 0.9
+    assert found[902]["tenth_similarity"] == pytest.approx(0.8) and (found[902]["true_count"], found[902]["found"]) == (1, 0)
+    assert found[904]["true_count"] == 0 and found[904]["recall"] is None
+
+
 def test_few_vectors_are_all_found(spark):
     table = spark.createDataFrame([(i, [float(i % 2), 1.0]) for i in range(5)], "id long, vector array<float>")
     found = [(r["vec_id"], r["score"]) for r in nearest.search(table, table.where("id = 0")).orderBy("rank").collect()]
