@@ -149,8 +149,8 @@ def replay_payload_parts(detections: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def write_payload_parts(detections: DataFrame, runs: DataFrame, path: str) -> None:
-    """Write each part as one JSON message that holds its full detection records."""
-    payload_parts(detections, runs).write.mode("error").json(path)
+    """Write each part as one JSON message that holds all columns of its detections."""
+    payload_parts(detections, runs, [c for c in detections.columns if c not in ("id", "datetime_utc")]).write.mode("error").json(path)
 
 
 def range_count(detections: DataFrame, runs: DataFrame) -> DataFrame:

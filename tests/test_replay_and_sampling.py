@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ashmap.operators import replay, sampling
 from ashmap.streaming import replay_stream
+from ashmap.tables import read_table
 
 UTC = dt.timezone.utc
 
@@ -140,3 +141,12 @@ def test_feed_progress_resumes(spark, tmp_path):
     second = replay_stream.stream_run_progress(spark, replay_stream.detection_stream(spark, str(src / "*")), runs, ck, sink)
     row = second.first()
     assert row.rows_processed == 3 and row.last_event_time.astimezone(UTC) == day + dt.timedelta(hours=30)
+
+
+def test_written_messages_hold_full_records(spark, sf_small, tmp_path):
+    detections, runs = read_table(spark, sf_small, "fire_events"), read_table(spark, sf_small, "playback_runs")
+    replay.write_payload_parts(detections, runs, str(tmp_path / "messages"))
+    fires = spark.read.json(str(tmp_path / "messages")).selectExpr("inline(fires)")
+    assert set(fires.columns) == set(detections.columns)
+    assert fires.count() == replay.range_count(detections, runs).agg({"row_count": "sum"}).first()[0]
+    assert fires.select("id", "satellite", "frp").exceptAll(fires.select("id").join(detections, "id").select("id", "satellite", "frp")).count() == 0
