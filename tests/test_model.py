@@ -92,6 +92,25 @@ def test_joint_fits_equal_separate_ones(spark, sf_mid):
             assert found[kernel, c, gamma][2] == pytest.approx(metrics.roc_auc(scored, score_col="margin", weight_col="copies"), abs=0.01)
 
 
+def test_few_passes_reach_the_least_loss(spark):
+    from ashmap.model.classifier import Scaler, make_kernel_map, scaled_map
+    from ashmap.model.joint_fit import Part, fit_together
+
+    # made-up rows: features that move together, and a label that depends on two of them
+    random = np.random.default_rng(3)
+    x = random.normal(size=(2000, 14)) + 2 * random.normal(size=(2000, 1))
+    label = (np.sin(x[:, 0]) + x[:, 1] - x[:, 2] + random.normal(size=2000) / 2 > 0).astype(int)
+    rows = spark.createDataFrame(pd.DataFrame(x, columns=list(FEATURES)).assign(label=label, copies=1, fold=0)).repartition(2).cache()
+    phi = scaled_map(Scaler([0.0] * 14, [2.3] * 14), make_kernel_map("rbf", 1 / 14, 1))
+    part, sign, mapped = Part(-1, phi, 2000.0, (10.0,)), 2 * label - 1, phi(x)
+
+    def loss(max_iter: int) -> float:
+        w = fit_together(rows, [part], max_iter)[0][0]
+        return np.maximum(1 - sign * (mapped @ w[:-1] + w[-1]), 0).mean() + w[:-1] @ w[:-1] / (2 * 10 * 2000)
+
+    assert loss(20) <= 1.02 * loss(100)
+
+
 def test_grouped_auc_equals_the_curve(spark):
     rows = [(g, int(k % 3 == 0), k % 5 + 1, (k * 7 % 11) / 4 - 1 + g * k % 3) for g in (0, 1) for k in range(200)]
     scored = spark.createDataFrame(rows, "g int, label int, copies long, margin double")
