@@ -77,3 +77,15 @@ def test_hot_points_match_brute_force(spark):
     hot_points = proximity.detection_points(ddf).where(f"lat = {HOT[0]} AND lon = {HOT[1]}").count()
     hot_rows = ddf.where(f"latitude = {HOT[0]} AND longitude = {HOT[1]}").count()
     assert hot_points < hot_rows
+
+
+def test_large_tables_get_more_tasks(spark, sf_small, monkeypatch):
+    from ashmap.operators import proximity
+    from ashmap.tables import DETECTIONS, INCIDENTS, read_table
+
+    detections, incidents = read_table(spark, sf_small, DETECTIONS), read_table(spark, sf_small, INCIDENTS)
+    usual = sorted(map(tuple, proximity.has_nearby(detections, incidents).select("id").collect()))
+    monkeypatch.setattr(proximity, "ROWS_PER_TASK", 100)
+    pairs = proximity.point_pairs(detections, incidents, 5, 12)
+    assert pairs.rdd.getNumPartitions() >= detections.count() // 100
+    assert sorted(map(tuple, proximity.has_nearby(detections, incidents).select("id").collect())) == usual
