@@ -161,3 +161,29 @@ def test_protocols_choose_their_rows(spark):
     pool, test = protocols.by_time(rows, utc(1970, 10, 28), 1)  # day 300
     assert (pool.count(), test.count()) == (300, 200)
     assert {r.label: r.n for r in pool.groupBy("label").agg(F.sum("copies").alias("n")).collect()} == {0: 30, 1: 30}
+
+
+def test_a_report_labels_the_detections_once(spark, sf_small, tmp_path, monkeypatch):
+    (tmp_path / "data").symlink_to(sf_small)  # a folder without a saved model
+    calls, label = [], jobs._labelled
+    monkeypatch.setattr(jobs, "_labelled", lambda *args: calls.append(args) or label(*args))
+    report = {r.label: r for r in jobs.classification_report(spark, str(tmp_path / "data")).collect()}
+    assert len(calls) == 1
+    assert report["0"].support + report["1"].support == report["accuracy"].support
+
+
+def test_permuted_features_are_joined_once(spark):
+    from ashmap.functions.ranking import hash_ranks
+    from ashmap.model.classifier import Calibration, KernelMap, KernelSVM, Scaler
+
+    # made-up rows whose label is the first feature alone, and a model that reads little else
+    n = 400
+    rows = spark.range(n).select("id", (F.col("id") % 2).cast("int").alias("label"), *(
+        (F.col("id") % 2 if k == 0 else F.col("id") * 0.0).cast("double").alias(f) for k, f in enumerate(FEATURES)))
+    plain = KernelSVM(Scaler([0.5] + [0.0] * 13, [1.0] * 14), KernelMap("sigmoid", 1.0, [[1.0] + [0.0] * 13], []), [1.0], 0.0,
+                      Calibration(1.0, 0.0), Calibration(1.0, 0.0), 1.0)
+    found = {r.feature: r.importance for r in training.permutation_importance(plain, rows, 3, 14).collect()}
+    order = lambda seed: [r.id for r in hash_ranks(rows, "id", seed).orderBy("_rank").collect()]
+    wrong = sum(a % 2 != b % 2 for a, b in zip(order(3), order(104)))
+    assert found.pop(FEATURES[0]) == pytest.approx(wrong / n)
+    assert set(found.values()) == {0.0}

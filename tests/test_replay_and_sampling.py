@@ -150,3 +150,14 @@ def test_written_messages_hold_full_records(spark, sf_small, tmp_path):
     assert set(fires.columns) == set(detections.columns)
     assert fires.count() == replay.range_count(detections, runs).agg({"row_count": "sum"}).first()[0]
     assert fires.select("id", "satellite", "frp").exceptAll(fires.select("id").join(detections, "id").select("id", "satellite", "frp")).count() == 0
+
+
+def test_first_by_hash_are_the_lowest_ranks(spark):
+    from ashmap.functions.ranking import first_by_hash, hash_ranks
+
+    df = spark.range(3000).withColumn("label", (F.col("id") % 7 == 0).cast("int"))
+    for wanted in (F.lit(0), F.lit(100), F.col("_size"), F.ceil(F.col("_size") / 3)):
+        first = {r.id for r in first_by_hash(df, "id", 5, wanted, ["label"]).where("_first").collect()}
+        assert first == {r.id for r in hash_ranks(df, "id", 5, ["label"]).where(F.col("_rank") < wanted).collect()}
+    plan = first_by_hash(df, "id", 5, F.lit(100), ["label"]).where("not _first").select("id")
+    assert plan.count() == 2800
