@@ -69,3 +69,12 @@ def test_loading_records_twice_changes_no_drift(spark, sf_small):
     assert all(r.drift is None for r in feature_drift(new, stored.limit(0)).collect())
     month = stored.where(F.date_trunc("month", "datetime_utc") == "2024-03-01")
     assert {r.drift for r in feature_drift(month, month).collect()} == {0.0}
+
+
+def test_pairs_are_summed_before_the_shuffle(spark):
+    # made-up fires and towns that all reach each other: 40,000 pairs, but only 200 sums per task
+    fires = spark.range(200).select((48 + F.col("id") / 1e5).alias("latitude"), F.lit(35.0).alias("longitude"), F.lit(1).alias("n"))
+    towns = spark.range(200).select((48 + F.col("id") / 1e5).alias("latitude"), F.lit(35.1).alias("longitude"))
+    counts = siting.reached_counts(fires, towns, 25.0)
+    assert {r.n for r in counts.collect()} == {200} and counts.count() == 200
+    assert "collect_list" not in counts._jdf.queryExecution().toString()
