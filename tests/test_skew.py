@@ -91,13 +91,12 @@ def test_large_tables_get_more_tasks(spark, sf_small, monkeypatch):
     assert sorted(map(tuple, proximity.has_nearby(detections, incidents).select("id").collect())) == usual
 
 
-def test_attaching_matches_to_a_large_table_takes_more_tasks(spark, sf_small, monkeypatch):
+def test_sweep_of_a_large_table_takes_more_tasks(spark, sf_small, monkeypatch):
     from ashmap.tables import DETECTIONS, INCIDENTS, read_table
 
     detections, incidents = read_table(spark, sf_small, DETECTIONS), read_table(spark, sf_small, INCIDENTS)
-    usual = sorted(map(repr, enrich.label_detections(detections, incidents).collect()))
+    usual = sorted(map(tuple, proximity.threshold_sweep(detections, incidents).collect()))
     monkeypatch.setattr(proximity, "ROWS_PER_TASK", 100)
-    labelled = enrich.label_detections(detections, incidents)
-    assert "REPARTITION_BY_NUM" in labelled._jdf.queryExecution().toString()
-    assert labelled.rdd.getNumPartitions() >= detections.count() // 100
-    assert sorted(map(repr, labelled.collect())) == usual
+    sweep = proximity.threshold_sweep(detections, incidents)
+    assert "REPARTITION_BY_NUM" in sweep._jdf.queryExecution().toString()
+    assert sorted(map(tuple, sweep.collect())) == usual
