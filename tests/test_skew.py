@@ -91,6 +91,30 @@ def test_large_tables_get_more_tasks(spark, sf_small, monkeypatch):
     assert sorted(map(tuple, proximity.has_nearby(detections, incidents).select("id").collect())) == usual
 
 
+def test_attaching_matches_to_a_large_table_takes_more_tasks(spark, sf_small, monkeypatch):
+    from ashmap.tables import DETECTIONS, INCIDENTS, read_table
+
+    detections, incidents = read_table(spark, sf_small, DETECTIONS), read_table(spark, sf_small, INCIDENTS)
+    usual = sorted(map(repr, enrich.label_detections(detections, incidents).collect()))
+    monkeypatch.setattr(proximity, "ROWS_PER_TASK", 100)
+    labelled = enrich.label_detections(detections, incidents)
+    assert labelled.rdd.getNumPartitions() >= detections.count() // 100
+    assert sorted(map(repr, labelled.collect())) == usual
+    # where incidents are many, each row meets more of them, so a task gets fewer rows
+    tasks = lambda met: proximity.dealt(detections, detections, "id", met=met).rdd.getNumPartitions()
+    assert tasks(incidents) >= 1.5 * tasks(None)
+
+
+def test_points_meet_as_equal_values_do(spark):
+    # made-up points: zeros of either sign and missing numbers are equal, nulls are not
+    point = "datetime_utc timestamp_ntz, latitude double, longitude double"
+    rows = [(None, 1.0, 1.0), (0, 0.0, -0.0), (0, float("nan"), 1.0), (0, None, 1.0), (0, 2.0, 3.0)]
+    rows = [(None if t is None else dt.datetime(2024, 1, 1), a, b) for t, a, b in rows]
+    known = spark.createDataFrame([(t, None if a is None else -a if a == 0 else a, b) for t, a, b in rows[:4]], point).toDF("t", "lat", "lon")
+    found = proximity.join_points(spark.createDataFrame(rows, point), known.withColumn("hit", known.t.isNotNull()), "left")
+    assert sorted(str(r.latitude) for r in found.where("hit").collect()) == ["0.0", "nan"] and found.count() == 5
+
+
 def test_sweep_of_a_large_table_takes_more_tasks(spark, sf_small, monkeypatch):
     from ashmap.tables import DETECTIONS, INCIDENTS, read_table
 
