@@ -111,6 +111,22 @@ def test_few_passes_reach_the_least_loss(spark):
     assert loss(20) <= 1.02 * loss(100)
 
 
+def test_fits_with_one_map_share_the_mapped_rows(spark):
+    from ashmap.model.classifier import Scaler, make_kernel_map, scaled_map
+    from ashmap.model.joint_fit import Part, by_map, fit_together
+
+    # made-up rows in three folds
+    x = np.random.default_rng(5).normal(size=(900, 14))
+    table = pd.DataFrame(x, columns=list(FEATURES)).assign(label=(x[:, 0] > x[:, 1]).astype(int), copies=np.arange(900) % 3 + 1, fold=np.arange(900) % 7 % 3)
+    rows, own_map = spark.createDataFrame(table).repartition(2).cache(), lambda: scaled_map(Scaler([0.0] * 14, [1.0] * 14), make_kernel_map("rbf", 1 / 14, 1))
+    one = own_map()
+    weight = lambda fold: float(table[table.fold != fold].copies.sum())
+    shared, apart = ([Part(fold, phi(), weight(fold), (1.0, 10.0)) for fold in (-1, 0, 2)] for phi in (lambda: one, own_map))
+    assert [len(by_map(parts)) for parts in (shared, apart)] == [1, 3]
+    for a, b in zip(fit_together(rows, shared, 3), fit_together(rows, apart, 3)):
+        assert a.shape == (2, 257) and np.allclose(a, b, atol=1e-3)
+
+
 def test_grouped_auc_equals_the_curve(spark):
     rows = [(g, int(k % 3 == 0), k % 5 + 1, (k * 7 % 11) / 4 - 1 + g * k % 3) for g in (0, 1) for k in range(200)]
     scored = spark.createDataFrame(rows, "g int, label int, copies long, margin double")
