@@ -34,7 +34,7 @@ def _in_reach(rows: DataFrame, of: DataFrame, max_hours: float) -> DataFrame:
 def _pairs(fires: DataFrame, reports: DataFrame, max_km: float, max_hours: float) -> DataFrame:
     """The least pair of every detection that has one, with the columns of a flag."""
     points = reports.groupBy(F.col("t").alias("r_t"), F.col("lat").alias("r_lat"), F.col("lon").alias("r_lon")).agg(F.min("id").alias("incident_id"))
-    known = near_pairs(fires, points, max_km, max_hours).withColumn("flagged_at", F.greatest("t", "r_t"))
+    known = near_pairs(fires, points, max_km, max_hours, table=fires, met=reports).withColumn("flagged_at", F.greatest("t", "r_t"))
     return known.groupBy("id", F.col("t").alias("datetime_utc")).agg(F.min(F.struct(*ORDER)).alias("_least")).select("id", "datetime_utc", "_least.*")
 
 

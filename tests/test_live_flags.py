@@ -28,3 +28,15 @@ def test_any_order_of_arrival_gives_the_same_flags(spark, sf_small, tmp_path):
     assert want and len(first) < len(want)
     assert run() == want
     assert run() == want  # nothing new
+
+
+def test_flags_of_a_large_batch_take_more_tasks(spark, sf_small, monkeypatch):
+    from ashmap.operators import proximity
+
+    fires, reports = (read_table(spark, sf_small, name).select("id", F.col(t).alias("t"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
+                      for name, t in ((DETECTIONS, "datetime_utc"), (INCIDENTS, "datetime")))
+    usual = sorted(map(repr, live_flags._pairs(fires, reports, 5, 12).collect()))
+    monkeypatch.setattr(proximity, "ROWS_PER_TASK", 100)
+    flags = live_flags._pairs(fires, reports, 5, 12)
+    assert "REPARTITION_BY_NUM" in flags._jdf.queryExecution().toString()
+    assert usual and sorted(map(repr, flags.collect())) == usual
