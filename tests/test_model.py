@@ -127,6 +127,19 @@ def test_fits_with_one_map_share_the_mapped_rows(spark):
         assert a.shape == (2, 257) and np.allclose(a, b, atol=1e-3)
 
 
+def test_scores_take_cosines_in_single_precision(spark):
+    from ashmap.model.classifier import feature_map_fn, make_kernel_map, margin_column
+
+    kmap, x = make_kernel_map("rbf", 1 / 14, 1), np.random.default_rng(8).normal(size=(3000, 14))
+    mapped = feature_map_fn(kmap.kernel, kmap.gamma, kmap.matrix, kmap.offset)(x)
+    exact = np.sqrt(2 / 256) * np.cos(x @ np.array(kmap.matrix).T + kmap.offset)
+    assert mapped.dtype == np.float32 and np.abs(mapped - exact).max() < 1e-6
+    coef = np.linspace(-1, 1, 256)  # three blocks of rows, the last one partly filled
+    rows = spark.createDataFrame(pd.DataFrame(x, columns=list(FEATURES))).coalesce(1)
+    margins = [r[0] for r in rows.select(margin_column(kmap, coef.tolist(), 0.5)).collect()]
+    assert np.allclose(margins, exact @ coef + 0.5, atol=1e-5)
+
+
 def test_grouped_auc_equals_the_curve(spark):
     rows = [(g, int(k % 3 == 0), k % 5 + 1, (k * 7 % 11) / 4 - 1 + g * k % 3) for g in (0, 1) for k in range(200)]
     scored = spark.createDataFrame(rows, "g int, label int, copies long, margin double")
