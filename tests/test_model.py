@@ -127,6 +127,19 @@ def test_fits_with_one_map_share_the_mapped_rows(spark):
         assert a.shape == (2, 257) and np.allclose(a, b, atol=1e-3)
 
 
+def test_cross_validation_maps_each_row_once(spark, monkeypatch):
+    from ashmap.model.joint_fit import by_map
+
+    # made-up rows in five folds
+    x = np.random.default_rng(7).normal(size=(1000, 14))
+    table = pd.DataFrame(x, columns=list(FEATURES)).assign(id=np.arange(1000), label=(x[:, 0] > x[:, 1]).astype(int), copies=1, fold=(np.arange(1000) % 5).astype(np.int32))
+    maps, fit = [], training.fit_together
+    monkeypatch.setattr(training, "fit_together", lambda rows, parts, *args: maps.append(len(by_map(parts))) or fit(rows, parts, *args))
+    found = training.cv_aucs(spark.createDataFrame(table), [("rbf", "scale"), ("sigmoid", "0.1")], [1.0, 10.0], max_iter=10)
+    assert maps == [1, 1]
+    assert len(found) == 4 and all(auc > 0.9 for aucs in found.values() for auc in aucs)
+
+
 def test_scores_take_cosines_in_single_precision(spark):
     from ashmap.model.classifier import feature_map_fn, make_kernel_map, margin_column
 
